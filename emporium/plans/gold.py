@@ -104,30 +104,44 @@ def dim_date(spark: SparkSession, start=DEFAULT_CALENDAR_START, days: int = DEFA
     )
 
 
-def fact_order_items(items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame,
+FACT_ORDER_ITEM_COLUMNS = (
+    "order_item_key", "order_id", "order_item_id", "customer_key", "seller_key", "product_key",
+    "purchase_date_key", "approved_date_key", "delivered_carrier_date_key", "estimated_delivery_date_key",
+    "delivered_date_key", "price", "freight_value", "delivery_days_actual", "delivery_days_estimated", "is_late",
+    "avg_distance_km",
+)
+
+
+def order_item_facts(items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame,
                      products: DataFrame, geolocation: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Item-grain fact: keys, date keys, money, day counts, late flag and distance.
+    """The item fact plus the descriptive columns analytics group by.
 
-    Items without a valid order drop out through the inner join.  Customer and
-    seller locations come from the geography centroid of their zip, (0, 0) for
-    an unknown zip; the distance is 0.0 when the customer or seller is missing.
+    Besides the fact columns it carries the customer's ids and state, the
+    seller's state, the product category ('UNASSIGNED' when the product is
+    absent), whether customer and seller are present, and whether their zip
+    has a centroid.  Queries select what they need and Catalyst prunes the
+    rest, dropping joins whose columns go unused.
     """
     geo = geolocation.select(F.col("zip_code_prefix").alias("__zip"), "latitude", "longitude")
     cust = (
-        customers.select(F.col("customer_id").alias("__cust_id"), F.col("zip_code_prefix").alias("__czip"))
+        customers.select(F.col("customer_id").alias("__cust_id"), F.col("zip_code_prefix").alias("__czip"),
+                         F.col("customer_unique_id"), F.col("state").alias("customer_state"))
         .join(geo, F.col("__czip") == F.col("__zip"), "left")
-        .select("__cust_id",
+        .select("__cust_id", "customer_unique_id", "customer_state",
+                F.col("latitude").isNotNull().alias("customer_geo_known"),
                 F.coalesce("latitude", F.lit(0.0)).alias("__clat"),
                 F.coalesce("longitude", F.lit(0.0)).alias("__clng"))
     )
     sell = (
-        sellers.select(F.col("seller_id").alias("__sell_id"), F.col("zip_code_prefix").alias("__szip"))
+        sellers.select(F.col("seller_id").alias("__sell_id"), F.col("zip_code_prefix").alias("__szip"),
+                       F.col("state").alias("seller_state"))
         .join(geo, F.col("__szip") == F.col("__zip"), "left")
-        .select("__sell_id",
+        .select("__sell_id", "seller_state",
+                F.col("latitude").isNotNull().alias("seller_geo_known"),
                 F.coalesce("latitude", F.lit(0.0)).alias("__slat"),
                 F.coalesce("longitude", F.lit(0.0)).alias("__slng"))
     )
-    prod = products.select(F.col("product_id").alias("__prod_id"))
+    prod = products.select(F.col("product_id").alias("__prod_id"), F.col("category_name_english").alias("__category"))
     ords = orders.filter(F.col("is_chronologically_valid")).select(
         F.col("order_id").alias("__order_id"), "customer_id", "order_status",
         "order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
@@ -141,13 +155,13 @@ def fact_order_items(items: DataFrame, orders: DataFrame, customers: DataFrame,
     purchase = F.col("order_purchase_timestamp")
     delivered = F.col("order_delivered_customer_date")
     estimated = F.col("order_estimated_delivery_date")
+    customer_present = F.col("__cust_id").isNotNull()
+    seller_present = F.col("__sell_id").isNotNull()
     return fact.select(
         composite_key("order_id", "order_item_id").alias("order_item_key"),
         "order_id", "order_item_id",
-        F.when(F.col("__cust_id").isNotNull(), surrogate_key("customer_id")).otherwise(F.lit(UNKNOWN_KEY))
-        .alias("customer_key"),
-        F.when(F.col("__sell_id").isNotNull(), surrogate_key("seller_id")).otherwise(F.lit(UNKNOWN_KEY))
-        .alias("seller_key"),
+        F.when(customer_present, surrogate_key("customer_id")).otherwise(F.lit(UNKNOWN_KEY)).alias("customer_key"),
+        F.when(seller_present, surrogate_key("seller_id")).otherwise(F.lit(UNKNOWN_KEY)).alias("seller_key"),
         F.when(F.col("__prod_id").isNotNull(), surrogate_key("product_id")).otherwise(F.lit(UNKNOWN_KEY))
         .alias("product_key"),
         date_key(purchase).alias("purchase_date_key"),
@@ -160,9 +174,29 @@ def fact_order_items(items: DataFrame, orders: DataFrame, customers: DataFrame,
         days_between(purchase, estimated).alias("delivery_days_estimated"),
         late_flag("order_status", delivered, estimated, as_of).alias("is_late"),
         F.coalesce(haversine_km("__slat", "__slng", "__clat", "__clng"), F.lit(0.0)).alias("avg_distance_km"),
+        # descriptive columns for analytics
+        "product_id", "seller_id", "customer_id", "order_status",
+        purchase.alias("order_purchase_timestamp"),
+        "customer_unique_id", "customer_state", "seller_state",
+        customer_present.alias("customer_present"), seller_present.alias("seller_present"),
+        F.coalesce("customer_geo_known", F.lit(False)).alias("customer_geo_known"),
+        F.coalesce("seller_geo_known", F.lit(False)).alias("seller_geo_known"),
+        F.coalesce("__category", F.lit(UNASSIGNED)).alias("category_name_english"),
     )
 
 
+def fact_order_items(items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame,
+                     products: DataFrame, geolocation: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Item-grain fact: keys, date keys, money, day counts, late flag and distance.
+
+    Items without a valid order drop out through the inner join.  Customer and
+    seller locations come from the geography centroid of their zip, (0, 0) for
+    an unknown zip; the distance is 0.0 when the customer or seller is missing.
+    """
+    return order_item_facts(items, orders, customers, sellers, products, geolocation, as_of).select(
+        *FACT_ORDER_ITEM_COLUMNS)
+
+
 def fact_payments(payments: DataFrame) -> DataFrame:
     """One row per silver payment; payments of rejected or unknown orders stay."""
     return payments.select("order_id", "payment_sequential", "payment_type", "payment_installments",

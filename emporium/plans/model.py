@@ -56,9 +56,14 @@ class Marketplace:
         return S.silver_sellers(self.raw("raw_sellers"), None, self.now)
 
     @cached_property
-    def products(self) -> DataFrame:
+    def products_keyed(self) -> DataFrame:
+        """Winning product rows with their cleaned raw category (``__category_key``)."""
         prepared = S.prepare_products(self.raw("raw_products"), self.category_lookup)
-        return S._publish(S.winners_products(prepared), "products", None, self.now)
+        return S.winners_products(prepared, keep_category_key=True)
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return S._publish(self.products_keyed.drop("__category_key"), "products", None, self.now)
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -76,6 +81,19 @@ class Marketplace:
     def reviews(self) -> DataFrame:
         return S.silver_reviews(self.raw("raw_reviews"), None, self.now)
 
+    def unchecked(self) -> dict[str, DataFrame]:
+        """The rows each silver model would publish, before the width check."""
+        return {
+            "geolocation": S.winners_geolocation(S.prepare_geolocation(self.raw("raw_geolocation"))),
+            "customers": S.winners_customers(S.prepare_customers(self.raw("raw_customers"))),
+            "sellers": S.winners_sellers(S.prepare_sellers(self.raw("raw_sellers"))),
+            "products": self.products_keyed,
+            "orders": S.winners_orders(S.prepare_orders(self.raw("raw_orders"))),
+            "order_items": S.winners_order_items(S.prepare_order_items(self.raw("raw_order_items"))),
+            "payments": S.winners_payments(S.prepare_payments(self.raw("raw_payments"))),
+            "reviews": S.winners_reviews(S.prepare_reviews(self.raw("raw_reviews"))),
+        }
+
     def silver(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in
                 ("geolocation", "customers", "sellers", "products", "orders", "order_items", "payments", "reviews")}
@@ -102,10 +120,15 @@ class Marketplace:
         return G.dim_date(self.spark)
 
     @cached_property
-    def fact_order_items(self) -> DataFrame:
-        return G.fact_order_items(self.order_items, self.orders, self.customers, self.sellers, self.products,
+    def item_facts(self) -> DataFrame:
+        """The item fact with descriptive columns (category, states, presence flags)."""
+        return G.order_item_facts(self.order_items, self.orders, self.customers, self.sellers, self.products,
                                   self.geolocation, self.as_of)
 
+    @cached_property
+    def fact_order_items(self) -> DataFrame:
+        return self.item_facts.select(*G.FACT_ORDER_ITEM_COLUMNS)
+
     @cached_property
     def fact_payments(self) -> DataFrame:
         return G.fact_payments(self.payments)

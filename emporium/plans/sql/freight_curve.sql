@@ -1,0 +1,13 @@
+, known AS (
+    SELECT f.* FROM fact_order_items f
+    JOIN dim_customer c ON f.customer_key = c.customer_key
+    JOIN dim_seller s ON f.seller_key = s.seller_key
+    WHERE c.geography_key <> '696b031073e74bf2cb98e5ef201d4aa3'
+      AND s.geography_key <> '696b031073e74bf2cb98e5ef201d4aa3'
+      AND f.freight_value IS NOT NULL
+)
+SELECT CAST(floor(avg_distance_km / 250) * 250 AS BIGINT) AS band_start_km,
+       count(*) AS items,
+       avg(CAST(freight_value AS DOUBLE)) AS mean_freight,
+       CASE WHEN sum(avg_distance_km) <> 0 THEN sum(CAST(freight_value AS DOUBLE)) / sum(avg_distance_km) END AS freight_per_km
+FROM known GROUP BY 1

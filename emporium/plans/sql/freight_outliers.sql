@@ -1,0 +1,20 @@
+, known AS (
+    SELECT f.*, s.seller_id FROM fact_order_items f
+    JOIN dim_customer c ON f.customer_key = c.customer_key
+    JOIN dim_seller s ON f.seller_key = s.seller_key
+    WHERE c.geography_key <> '696b031073e74bf2cb98e5ef201d4aa3'
+      AND s.geography_key <> '696b031073e74bf2cb98e5ef201d4aa3'
+      AND f.freight_value IS NOT NULL
+),
+fit AS (
+    SELECT regr_intercept(CAST(freight_value AS DOUBLE), avg_distance_km) AS a,
+           regr_slope(CAST(freight_value AS DOUBLE), avg_distance_km) AS b
+    FROM known
+),
+per_seller AS (
+    SELECT k.seller_id, count(*) AS items,
+           avg(CAST(k.freight_value AS DOUBLE) - (fit.a + fit.b * k.avg_distance_km)) AS mean_residual
+    FROM known k, fit GROUP BY k.seller_id
+)
+SELECT seller_id, items, mean_residual, CAST(rank() OVER (ORDER BY mean_residual DESC NULLS LAST) AS BIGINT) AS outlier_rank
+FROM per_seller

@@ -1,0 +1,5 @@
+SELECT c.state, count(*) AS customers,
+       count(*) FILTER (WHERE d.geography_key = '696b031073e74bf2cb98e5ef201d4aa3') AS unmatched,
+       (count(*) FILTER (WHERE d.geography_key = '696b031073e74bf2cb98e5ef201d4aa3'))::DOUBLE / count(*) AS unmatched_share
+FROM dim_customer d JOIN silver_customers c ON d.customer_id = c.customer_id
+GROUP BY 1

@@ -1,0 +1,9 @@
+SELECT coalesce(p.category_name_english, 'UNASSIGNED') AS category_name_english,
+       substr(CAST(f.purchase_date_key AS VARCHAR), 1, 4) || '-' || substr(CAST(f.purchase_date_key AS VARCHAR), 5, 2) AS purchase_month,
+       count(*) AS items,
+       CAST(sum(f.price) AS DECIMAL(20,2)) AS revenue,
+       count(*) FILTER (WHERE f.is_late = 1) AS late_items,
+       count(f.is_late) AS flagged_items,
+       CASE WHEN count(f.is_late) > 0 THEN (count(*) FILTER (WHERE f.is_late = 1))::DOUBLE / count(f.is_late) END AS late_rate
+FROM fact_order_items f LEFT JOIN dim_product p ON f.product_key = p.product_key
+GROUP BY 1, 2

@@ -1,0 +1,9 @@
+SELECT s.state AS seller_state, c.state AS customer_state, count(*) AS items, count(DISTINCT f.order_id) AS orders,
+       avg(f.delivery_days_actual) AS mean_days_actual, avg(f.is_late) AS late_rate,
+       avg(f.avg_distance_km) AS mean_distance_km
+FROM fact_order_items f
+JOIN dim_customer dc ON f.customer_key = dc.customer_key
+JOIN dim_seller ds ON f.seller_key = ds.seller_key
+JOIN silver_customers c ON dc.customer_id = c.customer_id
+JOIN silver_sellers s ON ds.seller_id = s.seller_id
+GROUP BY 1, 2

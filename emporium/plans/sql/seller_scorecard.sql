@@ -1,0 +1,20 @@
+, rows_ AS (
+    SELECT f.*, s.seller_id, s.geography_key AS sg, c.geography_key AS cg
+    FROM fact_order_items f JOIN dim_seller s ON f.seller_key = s.seller_key
+    LEFT JOIN dim_customer c ON f.customer_key = c.customer_key
+),
+base AS (
+    SELECT seller_id, count(*) AS items, count(DISTINCT order_id) AS orders,
+           CAST(sum(price) AS DECIMAL(20,2)) AS revenue, CAST(sum(freight_value) AS DECIMAL(20,2)) AS freight,
+           avg(is_late) AS late_rate,
+           avg(CASE WHEN cg IS NOT NULL AND cg <> '696b031073e74bf2cb98e5ef201d4aa3'
+                     AND sg <> '696b031073e74bf2cb98e5ef201d4aa3' THEN avg_distance_km END) AS mean_distance_km
+    FROM rows_ GROUP BY 1
+),
+so AS (SELECT DISTINCT seller_id, order_id FROM rows_),
+rv AS (
+    SELECT so.seller_id, avg(r.review_score) AS m
+    FROM so JOIN silver_reviews r ON so.order_id = r.order_id WHERE r.review_score IS NOT NULL GROUP BY 1
+)
+SELECT b.seller_id, b.items, b.orders, b.revenue, b.freight, b.late_rate, rv.m AS mean_review_score, b.mean_distance_km
+FROM base b LEFT JOIN rv ON b.seller_id = rv.seller_id

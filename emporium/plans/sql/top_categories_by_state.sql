@@ -1,0 +1,11 @@
+, r AS (
+    SELECT c.state, coalesce(p.category_name_english, 'UNASSIGNED') AS cat,
+           CAST(coalesce(sum(f.price), 0) AS DECIMAL(20,2)) AS revenue
+    FROM fact_order_items f
+    JOIN dim_customer dc ON f.customer_key = dc.customer_key
+    JOIN silver_customers c ON dc.customer_id = c.customer_id
+    LEFT JOIN dim_product p ON f.product_key = p.product_key
+    GROUP BY 1, 2
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY state ORDER BY revenue DESC, cat ASC) AS rk FROM r)
+SELECT state, CAST(rk AS BIGINT) AS "rank", cat AS category_name_english, revenue FROM ranked WHERE rk <= 3
