@@ -1,0 +1,11 @@
+, dim_date AS (
+    SELECT CAST(d AS DATE) AS full_date FROM generate_series(TIMESTAMP '2016-01-01', TIMESTAMP '2019-04-14', INTERVAL 1 DAY) AS t(d)
+)
+SELECT 'dim_geography' AS model, count(*) AS row_count FROM dim_geography
+UNION ALL SELECT 'dim_customer', count(*) FROM dim_customer
+UNION ALL SELECT 'dim_seller', count(*) FROM dim_seller
+UNION ALL SELECT 'dim_product', count(*) FROM dim_product
+UNION ALL SELECT 'dim_date', count(*) FROM dim_date
+UNION ALL SELECT 'fact_order_items', count(*) FROM fact_order_items
+UNION ALL SELECT 'fact_payments', count(*) FROM fact_payments
+UNION ALL SELECT 'fact_reviews', count(*) FROM fact_reviews
