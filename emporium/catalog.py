@@ -262,12 +262,6 @@ def dq_orphan_items(spark, raw_dir) -> DataFrame:
     return Q.dq_orphan_items(m.order_items, m.products)
 
 
-def dq_audit_log(spark, raw_dir) -> DataFrame:
-    """The twelve ledger rows of a first silver run (run 1) over all raw rows."""
-    m = _m(spark, raw_dir)
-    return Q.dq_audit_rows(Q.dq_rule_counts(m.raw), Q.dq_orphan_items(m.order_items, m.products), 1, m.now)
-
-
 def dq_referential_log(spark, raw_dir) -> DataFrame:
     m = _m(spark, raw_dir)
     return Q.dq_referential_log(m.silver(), m.now)
@@ -292,3 +286,54 @@ def quality_attrition(spark, raw_dir) -> DataFrame:
 
 def duplicate_load_report(spark, raw_dir) -> DataFrame:
     return Q.duplicate_load_report(_m(spark, raw_dir).raw)
+
+
+# ------------------------------------------------------ batch and history
+
+READ_SINCE = _dt.datetime(2018, 1, 1)
+READ_UNTIL = _dt.datetime(2018, 7, 1)
+ORDER_SPLIT_AT = _dt.datetime(2018, 6, 1)
+
+
+def read_changes(spark, raw_dir, since=READ_SINCE, until=READ_UNTIL) -> DataFrame:
+    """Raw order rows loaded in (since, until], the slice one silver run would consume."""
+    from emporium.sources.bronze import read_changes as slice_changes
+
+    return slice_changes(_m(spark, raw_dir).raw("raw_orders"), since, until)
+
+
+def run_silver(spark, raw_dir, work_dir: str | None = None) -> DataFrame:
+    """First silver run over every raw row into an empty silver store; row count per table."""
+    from emporium.plans.batch import SilverStore, run_silver as run, silver_row_counts
+    from emporium.session import new_work_dir
+    from emporium.sources.raw import parquet_folder
+
+    store = SilverStore(spark, work_dir or new_work_dir(spark, "silver"))
+    run(spark, parquet_folder(spark, raw_dir), store)
+    return silver_row_counts(spark, store)
+
+
+def dq_audit_log(spark, raw_dir, work_dir: str | None = None) -> DataFrame:
+    """The twelve ledger rows a first silver run over all raw rows appends."""
+    from emporium.plans.batch import SilverStore, run_silver as run
+    from emporium.session import new_work_dir
+    from emporium.sources.raw import parquet_folder
+
+    store = SilverStore(spark, work_dir or new_work_dir(spark, "silver"))
+    run(spark, parquet_folder(spark, raw_dir), store)
+    return store.audit_log()
+
+
+def incremental_silver_orders(spark, raw_dir, split_at=ORDER_SPLIT_AT) -> DataFrame:
+    """Silver orders after two runs split at a load time."""
+    from emporium.plans.incremental import two_run_orders
+
+    return two_run_orders(_m(spark, raw_dir).raw("raw_orders"), split_at)
+
+
+def incremental_silver_geolocation(spark, raw_dir) -> DataFrame:
+    """Silver geolocation after one run per load date."""
+    from emporium.plans.incremental import geolocation_by_load
+
+    m = _m(spark, raw_dir)
+    return geolocation_by_load(m.raw("raw_geolocation"), m.now)

@@ -1,0 +1,9 @@
+SELECT 'geolocation' AS table_name, count(*) AS row_count FROM silver_geolocation
+UNION ALL SELECT 'customers', count(*) FROM silver_customers
+UNION ALL SELECT 'sellers', count(*) FROM silver_sellers
+UNION ALL SELECT 'products', count(*) FROM silver_products
+UNION ALL SELECT 'orders', count(*) FROM silver_orders
+UNION ALL SELECT 'order_items', count(*) FROM silver_order_items
+UNION ALL SELECT 'payments', count(*) FROM silver_payments
+UNION ALL SELECT 'reviews', count(*) FROM silver_reviews
+UNION ALL SELECT 'audit_log', 12
