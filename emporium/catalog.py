@@ -337,3 +337,20 @@ def incremental_silver_geolocation(spark, raw_dir) -> DataFrame:
 
     m = _m(spark, raw_dir)
     return geolocation_by_load(m.raw("raw_geolocation"), m.now)
+
+
+# ----------------------------------------------------------------- models
+
+def late_delivery_model(spark, raw_dir) -> DataFrame:
+    """Late-delivery probability for held-out delivered orders."""
+    from emporium.plans.models import late_delivery_model as fit_and_score
+
+    m = _m(spark, raw_dir)
+    return fit_and_score(m.orders, m.item_facts)
+
+
+def review_text_score(spark, raw_dir) -> DataFrame:
+    """Negative-review probability for held-out reviews, from the message text."""
+    from emporium.plans.models import review_text_model
+
+    return review_text_model(_m(spark, raw_dir).raw("raw_reviews"))
