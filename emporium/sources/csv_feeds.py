@@ -57,14 +57,17 @@ def parse_header_line(line: str) -> list[str]:
 
 
 def list_files(spark: SparkSession, folder: str) -> dict[str, int]:
-    """Base name to size in bytes of every file in ``folder`` (contents are not read)."""
-    try:
-        listed = spark.read.format("binaryFile").load(folder).select("path", "length").collect()
-    except Exception as err:  # an absent or empty folder has no files
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return {}
-        raise
-    return {os.path.basename(r["path"]): r["length"] for r in listed}
+    """Base name to size in bytes of every file directly in ``folder`` (contents are not read).
+
+    Uses the Hadoop file system of the session, so it works for any storage
+    Spark reads, and, unlike a ``binaryFile`` scan, it also lists empty files.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return {}
+    return {st.getPath().getName(): int(st.getLen()) for st in fs.listStatus(path) if st.isFile()}
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
