@@ -153,3 +153,34 @@ def test_per_load_fold_equals_runs_one_by_one(spark, data_root):
     sequential = {r["order_id"]: tuple(r) for r in current.drop("processed_at").collect()}
     folded = {r["order_id"]: tuple(r) for r in I.orders_by_load(sample).collect()}
     assert folded == sequential
+
+
+def test_daily_refresh_stops_at_first_failure_and_resumes(spark, scratch):
+    from emporium.plans.gold import build_gold, register_views
+
+    landing = os.path.join(scratch, "landing")
+    day1 = _orders_rows([("o1", "c1", "created", "2018-01-01 10:00:00", None, None, None, "2018-01-10 00:00:00")])
+    day2 = _orders_rows([("o1", "c1", "delivered", "2018-01-01 10:00:00", None, None, "2018-01-05 00:00:00",
+                          "2018-01-10 00:00:00")])
+    day3 = _orders_rows([("o3", "c3", "created", "2018-01-07 10:00:00", None, None, None, "2018-01-20 00:00:00")])
+    write_feeds(os.path.join(landing, "2018-01-01"), rows_per_feed={"orders": day1})
+    write_feeds(os.path.join(landing, "2018-01-02"), rows_per_feed={"orders": day2}, skip=("payments",))
+    write_feeds(os.path.join(landing, "2018-01-03"), rows_per_feed={"orders": day3})
+    bronze = BronzeStore(spark, os.path.join(scratch, "bronze"))
+    store = B.SilverStore(spark, os.path.join(scratch, "silver"))
+    ticks = iter(dt.datetime(2018, 1, 1) + dt.timedelta(hours=h) for h in range(1000))
+
+    def publish(silver):
+        register_views(build_gold(spark, silver))
+
+    with pytest.raises(FeedValidationError):
+        B.daily_refresh(spark, landing, bronze, store, publish, clock=lambda: next(ticks))
+    assert len(bronze.committed_batches()) == 1
+    assert store.table("orders").first()["order_status"] == "CREATED"
+    write_feeds(os.path.join(landing, "2018-01-02"), rows_per_feed={"orders": day2})
+    done = B.daily_refresh(spark, landing, bronze, store, publish, clock=lambda: next(ticks))
+    assert done == ["2018-01-01", "2018-01-02", "2018-01-03"]
+    assert len(bronze.committed_batches()) == 3
+    orders = {r["order_id"]: r["order_status"] for r in store.table("orders").collect()}
+    assert orders == {"o1": "DELIVERED", "o3": "CREATED"}
+    assert spark.sql("SELECT count(*) FROM fact_payments").first()[0] >= 0
