@@ -18,10 +18,6 @@ def _names(cols) -> list[str]:
 
 # ----------------------------------------------------------------- joins
 
-class UnboundedLookupError(ValueError):
-    """A side meant for broadcasting holds more rows than its stated bound."""
-
-
 def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcasting after checking it has at most ``max_rows`` rows.
 

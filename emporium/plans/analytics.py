@@ -27,6 +27,7 @@ from emporium.functions import (
 )
 from emporium.operators import earliest_per_key
 from emporium.operators.quantiles import exact_quantile
+from emporium.operators.ranking import global_rank, previous_in_key
 
 DEFAULT_AS_OF = _dt.datetime(2018, 11, 1)
 
@@ -132,21 +133,26 @@ def freight_outliers(facts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("items"),
         F.avg(F.col("freight_value").cast("double") - fitted).alias("mean_residual"),
     )
-    # ranking runs over one row per seller, not per item
-    ranked = per_seller.withColumn("outlier_rank", F.rank().over(Window.orderBy(F.desc_nulls_last("mean_residual"))))
-    return ranked.select("seller_id", "items", "mean_residual", F.col("outlier_rank").cast("bigint"))
+    ranked = global_rank(per_seller, "mean_residual", descending=True, alias="outlier_rank")
+    return ranked.select("seller_id", "items", "mean_residual", "outlier_rank")
 
 
 def robust_freight_fit(facts: DataFrame, threshold: float = 3.0, max_iterations: int = 50) -> DataFrame:
     """Refit the freight line without outliers until no row is dropped.
 
-    Each iteration is one distributed aggregation over the rows still in the
-    set (count, coefficients and residual sum of squares); the set is the
-    original rows filtered by every earlier iteration's residual bound.
+    The (distance, freight) pairs are computed once and checkpointed to the
+    session's shared checkpoint folder, cutting the lineage back to the raw
+    tables; each iteration then runs two distributed aggregations over the
+    rows still in the set (coefficients, then the residual spread), and the
+    set is the checkpointed rows filtered by every earlier iteration's bound.
+    Only the per-iteration coefficients reach the driver.
     """
-    base = _known_locations(facts).select(
-        F.col("freight_value").cast("double").alias("y"), F.col("avg_distance_km").alias("x"))
+    from emporium.session import shared_dir
+
     spark = facts.sparkSession
+    shared_dir(spark)
+    base = _known_locations(facts).select(
+        F.col("freight_value").cast("double").alias("y"), F.col("avg_distance_km").alias("x")).checkpoint()
     current = base
     results = []
     prev_n = None
@@ -339,9 +345,12 @@ def customer_rfm(orders: DataFrame, customers: DataFrame, items: DataFrame, as_o
 def repurchase_gap(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Distribution of calendar days between a person's consecutive orders."""
     po = person_orders(orders, customers).select("customer_unique_id", "order_id", "order_purchase_timestamp")
-    w = Window.partitionBy("customer_unique_id").orderBy("order_purchase_timestamp", "order_id")
-    gaps = po.withColumn("__prev", F.lag("order_purchase_timestamp").over(w)).filter(F.col("__prev").isNotNull())
-    gaps = gaps.select("customer_unique_id", days_between("__prev", "order_purchase_timestamp").alias("gap_days"))
+    # a person with a huge share of orders is split across tasks instead of windowed in one
+    paired = previous_in_key(po, "customer_unique_id", ["order_purchase_timestamp", "order_id"],
+                             ["order_purchase_timestamp"], prefix="__prev_")
+    gaps = paired.filter(F.col("__prev_order_purchase_timestamp").isNotNull()).select(
+        "customer_unique_id",
+        days_between("__prev_order_purchase_timestamp", "order_purchase_timestamp").alias("gap_days"))
     return gaps.groupBy("gap_days").agg(
         F.count(F.lit(1)).alias("gaps"), F.countDistinct("customer_unique_id").alias("people"))
 

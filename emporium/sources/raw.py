@@ -32,7 +32,3 @@ def parquet_folder(spark: SparkSession, root: str) -> RawReader:
 
     return read
 
-
-def load_date_col(df: DataFrame) -> DataFrame:
-    """Add ``load_date``, the calendar date of ``loaded_at`` (one load per date)."""
-    return df.withColumn("load_date", F.to_date("loaded_at"))

@@ -144,3 +144,34 @@ def test_exact_quantile_matches_statistics(spark):
     got = {r["g"]: r["m"] for r in exact_quantile(df, ["g"], "v", 0.5, "m").collect()}
     for g in ("a", "b", "c"):
         assert got[g] == pytest.approx(statistics.median([v for k, v in rows if k == g]))
+
+
+def test_global_rank_matches_window_rank(spark):
+    from pyspark.sql import Window
+
+    from emporium.operators.ranking import global_rank
+
+    rnd = random.Random(11)
+    rows = [(i, rnd.choice([None, 1.5, 2.0, 2.0, 3.25]) if i % 3 else float(rnd.randint(0, 40))) for i in range(400)]
+    df = spark.createDataFrame(rows, "id int, v double")
+    want = {r["id"]: r["r"] for r in df.withColumn("r", F.rank().over(Window.orderBy(F.desc_nulls_last("v"))))
+            .collect()}
+    for parts in (1, 3, 8):
+        got = {r["id"]: r["r"] for r in global_rank(df, "v", alias="r", partitions=parts).collect()}
+        assert got == want
+
+
+def test_previous_in_key_splits_hot_keys(spark):
+    from pyspark.sql import Window
+
+    from emporium.operators.ranking import previous_in_key
+
+    rnd = random.Random(2)
+    rows = [("hot", i, rnd.randint(0, 9)) for i in range(600)]  # one key with most rows
+    rows += [(rnd.choice(["a", "b", None]), 1000 + i, rnd.randint(0, 9)) for i in range(100)]
+    df = spark.createDataFrame(rows, "k string, t int, v int")
+    w = Window.partitionBy("k").orderBy("t")
+    want = {r["t"]: r["p"] for r in df.withColumn("p", F.lag("v").over(w)).collect()}
+    for parts in (1, 4, 9):
+        got = {r["t"]: r["prev_v"] for r in previous_in_key(df, "k", ["t"], ["v"], partitions=parts).collect()}
+        assert got == want
