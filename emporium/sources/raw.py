@@ -12,7 +12,6 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from emporium.sources.contracts import FEED_BY_TABLE
 
@@ -23,12 +22,12 @@ def parquet_folder(spark: SparkSession, root: str) -> RawReader:
     """Reader for a folder holding ``<table>.parquet`` per raw table."""
 
     def read(table: str) -> DataFrame:
-        df = spark.read.parquet(os.path.join(root, f"{table}.parquet"))
+        path = os.path.join(root, f"{table}.parquet")
         contract = FEED_BY_TABLE.get(table)
         if contract is None:
-            return df
-        cols = list(contract.columns) + ["loaded_at", "source_file"]
-        return df.select(*[F.col(c) for c in cols])
+            return spark.read.parquet(path)
+        # a declared schema skips the footer-reading job that schema inference needs
+        return spark.read.schema(contract.bronze_schema).parquet(path)
 
     return read
 
