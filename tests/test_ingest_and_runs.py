@@ -184,3 +184,15 @@ def test_daily_refresh_stops_at_first_failure_and_resumes(spark, scratch):
     orders = {r["order_id"]: r["order_status"] for r in store.table("orders").collect()}
     assert orders == {"o1": "DELIVERED", "o3": "CREATED"}
     assert spark.sql("SELECT count(*) FROM fact_payments").first()[0] >= 0
+
+
+def test_over_long_id_fails_the_run_and_publishes_nothing(spark, scratch):
+    bronze = BronzeStore(spark, os.path.join(scratch, "bronze"))
+    store = B.SilverStore(spark, os.path.join(scratch, "silver"))
+    too_long = "o" * 33
+    rows = _orders_rows([(too_long, "c1", "created", "2018-01-01 10:00:00", None, None, None, "2018-01-10 00:00:00")])
+    write_feeds(os.path.join(scratch, "day1"), rows_per_feed={"orders": rows})
+    B.load_bronze(spark, os.path.join(scratch, "day1"), bronze, now=dt.datetime(2018, 1, 2))
+    with pytest.raises(Exception, match="too long"):
+        B.run_silver(spark, bronze.reader(), store)
+    assert store.latest() is None
