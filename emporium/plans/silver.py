@@ -47,17 +47,19 @@ def payload_columns(table: str) -> list[str]:
 
 
 def enforce_widths(df: DataFrame, table: str) -> DataFrame:
-    """Fail the query when a width-limited column holds an over-long value."""
+    """Fail the query when a width-limited column holds an over-long value.
+
+    ``df`` must hold the table's silver columns, in schema order.
+    """
     limits = SILVER_WIDTHS[table]
     return df.select(*[
         enforce_width(F.col(c), limits[c], f"{table}.{c}").alias(c) if c in limits else F.col(c)
-        for c in df.columns
+        for c in (f.name for f in SILVER_SCHEMAS[table].fields)
     ])
 
 
 def _publish(winners: DataFrame, table: str, current: DataFrame | None, now) -> DataFrame:
-    stamped = winners.withColumn("processed_at", as_timestamp(now))
-    stamped = enforce_widths(stamped.select(*[f.name for f in SILVER_SCHEMAS[table].fields]), table)
+    stamped = enforce_widths(winners.withColumn("processed_at", as_timestamp(now)), table)
     return upsert(current, stamped, list(SILVER_KEYS[table]))
 
 
@@ -232,7 +234,7 @@ def silver_orders(changes: DataFrame, current: DataFrame | None, now,
                   update: tuple[str, ...] = ORDER_UPDATE_COLUMNS) -> DataFrame:
     """Insert new orders whole; a stored order takes only the ``update`` columns."""
     winners = winners_orders(prepare_orders(changes)).withColumn("processed_at", as_timestamp(now))
-    winners = enforce_widths(winners.select(*[f.name for f in SILVER_SCHEMAS["orders"].fields]), "orders")
+    winners = enforce_widths(winners, "orders")
     return upsert_columns(current, winners, ["order_id"], update, stamp="processed_at", now=as_timestamp(now))
 
 
