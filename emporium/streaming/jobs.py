@@ -242,7 +242,7 @@ def landed_files(bronze: BronzeStore, contract: FeedContract) -> DataFrame:
 # --------------------------------------------------------------- silver
 
 def apply_loads(spark: SparkSession, bronze: BronzeStore, store: SilverStore, batch_ids: list[int],
-                now=None) -> dict | None:
+                now=None, load_times: dict[int, object] | None = None) -> dict | None:
     """Apply bronze batches to silver as consecutive per-load runs, published as one silver run.
 
     Whole-row entities take the winner of each key's latest load (load time
@@ -250,7 +250,8 @@ def apply_loads(spark: SparkSession, bronze: BronzeStore, store: SilverStore, ba
     orders keep first-load columns and take status and delivery time from the
     latest load.  Batches at or below the published position are skipped, so
     a replayed micro-batch changes nothing.  Twelve ledger rows are appended
-    per applied load.
+    per applied load.  ``load_times`` maps batch ids to their load times when
+    the caller already has the markers.
     """
     now = now or utc_now()
     latest = store.latest()
@@ -286,7 +287,10 @@ def apply_loads(spark: SparkSession, bronze: BronzeStore, store: SilverStore, ba
     per_load = Q.dq_rule_counts_by(lambda t: bronze.read(t, todo), "batch_id")
     ledger = Q.dq_audit_rows_by(per_load, orphans, "batch_id", now)
     ledger.write.mode("overwrite").parquet(os.path.join(store.root, "audit_log", f"run_id={run_id}"))
-    position = bronze.markers().filter(F.col("batch_id") == todo[-1]).first()["loaded_at"]
+    if load_times and todo[-1] in load_times:
+        position = load_times[todo[-1]]
+    else:
+        position = bronze.markers().filter(F.col("batch_id") == todo[-1]).first()["loaded_at"]
     store.commit(run_id, position, {**paths, "__last_batch": str(todo[-1])}, now)
     return {"run_id": run_id, "batches": todo}
 
@@ -308,7 +312,7 @@ def stream_silver(spark: SparkSession, bronze: BronzeStore, store: SilverStore,
     markers = reader.json(bronze.commits_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        ids = sorted({r["batch_id"] for r in batch.select("batch_id").collect()})
-        apply_loads(spark, bronze, store, ids)
+        loads = {r["batch_id"]: r["loaded_at"] for r in batch.select("batch_id", "loaded_at").collect()}
+        apply_loads(spark, bronze, store, sorted(loads), load_times=loads)
 
     _run(markers.writeStream.foreachBatch(apply), checkpoint)
