@@ -94,18 +94,22 @@ def category_lookup(spark, raw_dir) -> DataFrame:
 # ------------------------------------------------------------------- gold
 
 def dim_geography(spark, raw_dir) -> DataFrame:
+    """Geography dimension: hashed zip key and centroid per silver zip, plus an UNKNOWN member."""
     return _m(spark, raw_dir).dim_geography
 
 
 def dim_customer(spark, raw_dir) -> DataFrame:
+    """Customer dimension: hashed key, checkout id, person id and geography key."""
     return _m(spark, raw_dir).dim_customer
 
 
 def dim_seller(spark, raw_dir) -> DataFrame:
+    """Seller dimension: hashed key, seller id and geography key."""
     return _m(spark, raw_dir).dim_seller
 
 
 def dim_product(spark, raw_dir) -> DataFrame:
+    """Product dimension: hashed key, English category, sizes and volume, plus an UNKNOWN member."""
     return _m(spark, raw_dir).dim_product
 
 
@@ -115,14 +119,17 @@ def dim_date(spark, raw_dir) -> DataFrame:
 
 
 def fact_order_items(spark, raw_dir) -> DataFrame:
+    """Item-grain fact: dimension keys, date keys, money, delivery days, late flag and distance."""
     return _m(spark, raw_dir).fact_order_items
 
 
 def fact_payments(spark, raw_dir) -> DataFrame:
+    """Payment-grain fact, one row per silver payment."""
     return _m(spark, raw_dir).fact_payments
 
 
 def fact_reviews(spark, raw_dir) -> DataFrame:
+    """Review-grain fact: score and creation date key per review and order."""
     return _m(spark, raw_dir).fact_reviews
 
 
@@ -136,134 +143,163 @@ def build_star_schema(spark, raw_dir) -> DataFrame:
 # -------------------------------------------------------------- analytics
 
 def late_rate(spark, raw_dir) -> DataFrame:
+    """Items, revenue and late share per product category and purchase month."""
     return A.late_rate(_m(spark, raw_dir).item_facts)
 
 
 def fulfillment_funnel(spark, raw_dir) -> DataFrame:
+    """Orders reaching each fulfilment stage, with mean and median hours spent in it."""
     return A.fulfillment_funnel(_m(spark, raw_dir).orders)
 
 
 def freight_curve(spark, raw_dir) -> DataFrame:
+    """Items, mean freight and freight per km per 250 km distance band (known locations only)."""
     return A.freight_curve(_m(spark, raw_dir).item_facts)
 
 
 def freight_outliers(spark, raw_dir) -> DataFrame:
+    """Sellers ranked by mean freight residual above a least-squares line on distance."""
     return A.freight_outliers(_m(spark, raw_dir).item_facts)
 
 
 def robust_freight_fit(spark, raw_dir) -> DataFrame:
+    """Freight-on-distance line refit without outlying items until stable, one row per iteration."""
     return A.robust_freight_fit(_m(spark, raw_dir).item_facts)
 
 
 def delay_tipping_point(spark, raw_dir) -> DataFrame:
+    """Mean review score per day of delivery delay, flagging the steepest drop."""
     m = _m(spark, raw_dir)
     return A.delay_tipping_point(m.orders, m.reviews)
 
 
 def repeat_purchase_rate(spark, raw_dir) -> DataFrame:
+    """Share of people (not checkout ids) with two or more orders."""
     m = _m(spark, raw_dir)
     return A.repeat_purchase_rate(m.orders, m.customers)
 
 
 def cohort_retention(spark, raw_dir) -> DataFrame:
+    """Active people by first-purchase month and months since."""
     m = _m(spark, raw_dir)
     return A.cohort_retention(m.orders, m.customers)
 
 
 def first_order_ltv(spark, raw_dir) -> DataFrame:
+    """Lifetime revenue and repeat rate by whether the person's first order was late."""
     m = _m(spark, raw_dir)
     return A.first_order_ltv(m.orders, m.customers, m.order_items)
 
 
 def seller_scorecard(spark, raw_dir) -> DataFrame:
+    """Per seller: items, orders, revenue, freight, late share, review score and distance."""
     m = _m(spark, raw_dir)
     return A.seller_scorecard(m.item_facts, m.reviews)
 
 
 def customer_rfm(spark, raw_dir) -> DataFrame:
+    """Recency, frequency and monetary value per person at 2018-11-01."""
     m = _m(spark, raw_dir)
     return A.customer_rfm(m.orders, m.customers, m.order_items)
 
 
 def daily_kpis(spark, raw_dir) -> DataFrame:
+    """Orders, items, revenue, freight, failures and review score per purchase date."""
     m = _m(spark, raw_dir)
     return A.daily_kpis(m.orders, m.order_items, m.reviews)
 
 
 def payment_mix(spark, raw_dir) -> DataFrame:
+    """Payments, orders and value share per payment type and instalment count."""
     return A.payment_mix(_m(spark, raw_dir).payments)
 
 
 def order_rollup(spark, raw_dir) -> DataFrame:
+    """One row per order with items, payments and reviews reduced to order grain first."""
     m = _m(spark, raw_dir)
     return A.order_rollup(m.orders, m.order_items, m.payments, m.reviews)
 
 
 def payment_reconciliation(spark, raw_dir) -> DataFrame:
+    """Orders whose payments differ from item prices plus freight by more than a cent."""
     m = _m(spark, raw_dir)
     return A.payment_reconciliation(A.order_rollup(m.orders, m.order_items, m.payments, m.reviews))
 
 
 def review_response_time(spark, raw_dir) -> DataFrame:
+    """Reviews, median answer hours and share answered within 48 hours per creation month."""
     return A.review_response_time(_m(spark, raw_dir).reviews)
 
 
 def route_delivery_performance(spark, raw_dir) -> DataFrame:
+    """Delivery speed and lateness per seller-state to customer-state route."""
     return A.route_delivery_performance(_m(spark, raw_dir).item_facts)
 
 
 def top_categories_by_state(spark, raw_dir) -> DataFrame:
+    """The three highest-revenue categories per customer state."""
     return A.top_categories_by_state(_m(spark, raw_dir).item_facts)
 
 
 def category_pairs(spark, raw_dir) -> DataFrame:
+    """Orders holding items of both categories, per unordered category pair."""
     m = _m(spark, raw_dir)
     return A.category_pairs(m.order_items, m.products)
 
 
 def repurchase_gap(spark, raw_dir) -> DataFrame:
+    """Distribution of calendar days between a person's consecutive orders."""
     m = _m(spark, raw_dir)
     return A.repurchase_gap(m.orders, m.customers)
 
 
 def seller_cohorts(spark, raw_dir) -> DataFrame:
+    """Active sellers by first-sale month and months since."""
     m = _m(spark, raw_dir)
     return A.seller_cohorts(m.order_items, m.orders)
 
 
 def estimate_accuracy(spark, raw_dir) -> DataFrame:
+    """Slack between promised and actual delivery dates per customer state."""
     m = _m(spark, raw_dir)
     return A.estimate_accuracy(m.orders, m.customers)
 
 
 def geo_coverage(spark, raw_dir) -> DataFrame:
+    """Customers per state and how many fall back to the unknown geography."""
     m = _m(spark, raw_dir)
     return A.geo_coverage(m.dim_customer, m.customers)
 
 
 def approx_distinct_customers(spark, raw_dir) -> DataFrame:
+    """Orders and approximate distinct people per purchase month."""
     m = _m(spark, raw_dir)
     return A.approx_distinct_customers(m.orders, m.customers)
 
 
 def approx_delivery_quantiles(spark, raw_dir) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of delivery days per category."""
     return A.approx_delivery_quantiles(_m(spark, raw_dir).item_facts)
 
 
 def translation_coverage(spark, raw_dir) -> DataFrame:
+    """Products per cleaned raw category and whether a translation exists."""
     m = _m(spark, raw_dir)
     return A.translation_coverage(m.products_keyed, m.category_lookup)
 
 
 def order_status_history(spark, raw_dir) -> DataFrame:
+    """Every distinct status an order was sent with, numbered in load order."""
     return A.order_status_history(_m(spark, raw_dir).raw("raw_orders"))
 
 
 def order_arrival_lag(spark, raw_dir) -> DataFrame:
+    """Per load month, order rows loaded more than two days after their newest business time."""
     return A.order_arrival_lag(_m(spark, raw_dir).raw("raw_orders"))
 
 
 def data_freshness(spark, raw_dir) -> DataFrame:
+    """Latest load, its age at 2019-04-01, its size and the number of loads per raw table."""
     m = _m(spark, raw_dir)
     return A.data_freshness({t: m.raw(t) for t in RAW_TABLES}, FRESHNESS_AS_OF)
 
@@ -271,20 +307,24 @@ def data_freshness(spark, raw_dir) -> DataFrame:
 # ---------------------------------------------------------------- quality
 
 def dq_rule_counts(spark, raw_dir) -> DataFrame:
+    """The eleven inbound audit counts over all raw rows."""
     return Q.dq_rule_counts(_m(spark, raw_dir).raw)
 
 
 def dq_orphan_items(spark, raw_dir) -> DataFrame:
+    """Silver order items whose product is absent from silver products."""
     m = _m(spark, raw_dir)
     return Q.dq_orphan_items(m.order_items, m.products)
 
 
 def dq_referential_log(spark, raw_dir) -> DataFrame:
+    """Orphan counts per relation and missing key value across silver tables."""
     m = _m(spark, raw_dir)
     return Q.dq_referential_log(m.silver(), m.now)
 
 
 def enforce_lengths(spark, raw_dir) -> DataFrame:
+    """Values longer than their declared width per silver table and column."""
     return Q.enforce_lengths(_m(spark, raw_dir).unchecked())
 
 
@@ -295,6 +335,7 @@ ENTITY_TABLES = {
 
 
 def quality_attrition(spark, raw_dir) -> DataFrame:
+    """Per entity: raw rows, rejected (audited or not), collapsed, kept and drop rate."""
     m = _m(spark, raw_dir)
     kept = {entity: getattr(m, table).agg(F.count(F.lit(1)).alias("kept"))
             for entity, table in ENTITY_TABLES.items()}
@@ -302,6 +343,7 @@ def quality_attrition(spark, raw_dir) -> DataFrame:
 
 
 def duplicate_load_report(spark, raw_dir) -> DataFrame:
+    """Per raw feed: verbatim repeats, distinct keys, re-sent keys and changed keys."""
     return Q.duplicate_load_report(_m(spark, raw_dir).raw)
 
 
