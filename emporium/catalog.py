@@ -413,3 +413,13 @@ def review_text_score(spark, raw_dir) -> DataFrame:
     from emporium.plans.models import review_text_model
 
     return review_text_model(_m(spark, raw_dir).raw("raw_reviews"))
+
+
+def seller_late_trend(spark, raw_dir) -> DataFrame:
+    """Items and late share per seller and purchase month."""
+    return A.seller_late_trend(_m(spark, raw_dir).item_facts)
+
+
+def freight_share_by_category(spark, raw_dir) -> DataFrame:
+    """Freight as a share of item price per category and distance band."""
+    return A.freight_share_by_category(_m(spark, raw_dir).item_facts)

@@ -584,3 +584,28 @@ def data_freshness(raw_tables: dict[str, DataFrame], as_of=_dt.datetime(2019, 4,
     hours = hours_between(F.col("last_loaded_at"), as_timestamp(as_of))
     return out.select("table_name", "last_loaded_at", hours.alias("hours_since_load"),
                       F.col("rows_last_load").cast("bigint"), F.col("loads").cast("bigint"))
+
+
+def seller_late_trend(facts: DataFrame) -> DataFrame:
+    """Per seller and purchase month: items and late share, to spot sellers getting less punctual."""
+    key = F.col("purchase_date_key").cast("string")
+    month = F.concat(F.substring(key, 1, 4), F.lit("-"), F.substring(key, 5, 2))
+    grouped = facts.filter(F.col("seller_present")).groupBy("seller_id", month.alias("purchase_month")).agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count_if(F.col("is_late") == 1).alias("late_items"),
+        F.count("is_late").alias("flagged_items"),
+    )
+    return grouped.select("seller_id", "purchase_month", "items", "late_items", "flagged_items",
+                          _ratio(F.col("late_items"), F.col("flagged_items")).alias("late_rate"))
+
+
+def freight_share_by_category(facts: DataFrame) -> DataFrame:
+    """Freight as a share of item price per category and 250 km band (known locations, priced items)."""
+    rows = _known_locations(facts).filter(F.col("price").isNotNull())
+    band = (F.floor(F.col("avg_distance_km") / 250) * 250).cast("bigint")
+    grouped = rows.groupBy("category_name_english", band.alias("band_start_km")).agg(
+        F.count(F.lit(1)).alias("items"),
+        _money(F.sum("price")).alias("total_price"),
+        _money(F.sum("freight_value")).alias("total_freight"))
+    return grouped.select("category_name_english", "band_start_km", "items", "total_price", "total_freight",
+                          _ratio(F.col("total_freight"), F.col("total_price")).alias("freight_share"))

@@ -1,0 +1,14 @@
+, known AS (
+    SELECT f.*, coalesce(p.category_name_english, 'UNASSIGNED') AS category FROM fact_order_items f
+    JOIN dim_customer c ON f.customer_key = c.customer_key
+    JOIN dim_seller s ON f.seller_key = s.seller_key
+    LEFT JOIN dim_product p ON f.product_key = p.product_key
+    WHERE c.geography_key <> '696b031073e74bf2cb98e5ef201d4aa3'
+      AND s.geography_key <> '696b031073e74bf2cb98e5ef201d4aa3'
+      AND f.freight_value IS NOT NULL AND f.price IS NOT NULL
+)
+SELECT category AS category_name_english, CAST(floor(avg_distance_km / 250) * 250 AS BIGINT) AS band_start_km,
+       count(*) AS items, CAST(sum(price) AS DECIMAL(20,2)) AS total_price,
+       CAST(sum(freight_value) AS DECIMAL(20,2)) AS total_freight,
+       CASE WHEN sum(price) <> 0 THEN CAST(sum(freight_value) AS DOUBLE) / CAST(sum(price) AS DOUBLE) END AS freight_share
+FROM known GROUP BY 1, 2

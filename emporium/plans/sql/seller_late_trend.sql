@@ -1,0 +1,8 @@
+SELECT s.seller_id,
+       substr(CAST(f.purchase_date_key AS VARCHAR), 1, 4) || '-' || substr(CAST(f.purchase_date_key AS VARCHAR), 5, 2) AS purchase_month,
+       count(*) AS items,
+       count(*) FILTER (WHERE f.is_late = 1) AS late_items,
+       count(f.is_late) AS flagged_items,
+       CASE WHEN count(f.is_late) > 0 THEN (count(*) FILTER (WHERE f.is_late = 1))::DOUBLE / count(f.is_late) END AS late_rate
+FROM fact_order_items f JOIN dim_seller s ON f.seller_key = s.seller_key
+GROUP BY 1, 2
