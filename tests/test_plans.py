@@ -17,7 +17,8 @@ LAZY = ["silver_orders", "silver_geolocation", "silver_products", "fact_order_it
         "top_categories_by_state", "category_pairs", "repurchase_gap", "seller_cohorts", "estimate_accuracy",
         "geo_coverage", "translation_coverage", "order_status_history", "order_arrival_lag", "data_freshness",
         "dq_rule_counts", "dq_orphan_items", "enforce_lengths", "quality_attrition", "duplicate_load_report",
-        "build_star_schema", "approx_distinct_customers", "approx_delivery_quantiles"]
+        "build_star_schema", "approx_distinct_customers", "approx_delivery_quantiles", "seller_late_trend",
+        "freight_share_by_category", "freight_outliers", "robust_freight_fit"]
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin")
 
