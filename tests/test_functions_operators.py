@@ -175,3 +175,51 @@ def test_previous_in_key_splits_hot_keys(spark):
     for parts in (1, 4, 9):
         got = {r["t"]: r["prev_v"] for r in previous_in_key(df, "k", ["t"], ["v"], partitions=parts).collect()}
         assert got == want
+
+
+def test_try_int_agrees_with_a_plain_python_parser(spark):
+    import re
+    from decimal import ROUND_HALF_UP, InvalidOperation
+
+    pattern = re.compile(r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *$")
+
+    def expected(text):
+        if text is None or not pattern.match(text):
+            return None
+        try:
+            value = int(Decimal(text.strip()).quantize(Decimal(1), rounding=ROUND_HALF_UP))
+        except InvalidOperation:
+            return None
+        return value if -(2 ** 63) <= value < 2 ** 63 else None
+
+    rnd = random.Random(17)
+    alphabet = "0123456789 .+-e,x"
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 8))) for _ in range(600)]
+    texts += ["9" * 19, "9" * 20, "-" + "9" * 18 + ".5", " 12.5 ", ".5", "5.", None]
+    got = [r[0] for r in one_col(spark, texts).select(try_int("v")).collect()]
+    assert got == [expected(t) for t in texts]
+
+
+def test_try_timestamp_agrees_with_a_plain_python_parser(spark):
+    def expected(text):
+        if text is None:
+            return None
+        for sep in (" ", "T"):
+            for fmt in ("%Y-%m-%d", f"%Y-%m-%d{sep}%H:%M", f"%Y-%m-%d{sep}%H:%M:%S", f"%Y-%m-%d{sep}%H:%M:%S.%f"):
+                try:
+                    return dt.datetime.strptime(text, fmt)
+                except ValueError:
+                    pass
+        return None
+
+    rnd = random.Random(23)
+    texts = []
+    for _ in range(400):
+        y, m, d = rnd.choice([1999, 2016, 2018, 2020]), rnd.randint(0, 13), rnd.randint(0, 32)
+        h, mi, s = rnd.randint(0, 25), rnd.randint(0, 61), rnd.randint(0, 61)
+        base = f"{y:04d}-{m:02d}-{d:02d}"
+        texts.append(rnd.choice([base, f"{base} {h:02d}:{mi:02d}", f"{base}T{h:02d}:{mi:02d}:{s:02d}",
+                                 f"{base} {h:02d}:{mi:02d}:{s:02d}.{rnd.randint(0, 999999):06d}",
+                                 f"{d:02d}/{m:02d}/{y:04d} {h:02d}:{mi:02d}"]))
+    got = [r[0] for r in one_col(spark, texts).select(try_timestamp("v")).collect()]
+    assert got == [expected(t) for t in texts]
