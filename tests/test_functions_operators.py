@@ -223,3 +223,18 @@ def test_try_timestamp_agrees_with_a_plain_python_parser(spark):
                                  f"{d:02d}/{m:02d}/{y:04d} {h:02d}:{mi:02d}"]))
     got = [r[0] for r in one_col(spark, texts).select(try_timestamp("v")).collect()]
     assert got == [expected(t) for t in texts]
+
+
+def test_clean_text_agrees_with_python_re(spark):
+    import re
+
+    from emporium.functions import CLEAN_TEXT_ACCENTS
+
+    drop = re.compile("[^A-Za-z0-9 " + CLEAN_TEXT_ACCENTS + "]")
+    rnd = random.Random(29)
+    # made-up text for the test: letters, accents, a combining tilde, tabs, punctuation and an emoji
+    alphabet = list("abcXYZ09 _-'\t.") + list("áÁãÃçÇñÑõéÉ") + ["̃", "\U0001F600", "ß"]
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 10))) for _ in range(400)] + [None]
+    got = [r[0] for r in one_col(spark, texts).select(clean_text("v")).collect()]
+    want = [None if t is None else drop.sub("", t).upper().strip(" ") for t in texts]
+    assert got == want
