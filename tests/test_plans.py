@@ -45,3 +45,19 @@ def test_change_slice_filter_reaches_the_scan(spark, data_root):
 def test_scans_read_only_needed_columns(spark, data_root):
     text = plan_text(catalog.payment_mix(spark, os.path.join(data_root, "sf0.001")))
     assert "source_file" not in text
+
+
+@pytest.mark.parametrize("name", ["late_rate", "customer_rfm", "category_pairs", "freight_outliers", "repurchase_gap"])
+def test_results_do_not_depend_on_partitioning(spark, data_root, name):
+    folder = os.path.join(data_root, "odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            rows = getattr(catalog, name)(spark, folder).collect()
+            # sums of doubles may differ in the last bits with the summation order
+            results.append(sorted(tuple(f"{v:.9g}" if isinstance(v, float) else str(v) for v in r) for r in rows))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
