@@ -423,3 +423,9 @@ def seller_late_trend(spark, raw_dir) -> DataFrame:
 def freight_share_by_category(spark, raw_dir) -> DataFrame:
     """Freight as a share of item price per category and distance band."""
     return A.freight_share_by_category(_m(spark, raw_dir).item_facts)
+
+
+def seller_review_trend(spark, raw_dir) -> DataFrame:
+    """Scored reviews, mean score and share of 1-2 scores per seller and purchase month."""
+    m = _m(spark, raw_dir)
+    return A.seller_review_trend(m.item_facts, m.reviews)

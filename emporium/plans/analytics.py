@@ -609,3 +609,22 @@ def freight_share_by_category(facts: DataFrame) -> DataFrame:
         _money(F.sum("freight_value")).alias("total_freight"))
     return grouped.select("category_name_english", "band_start_km", "items", "total_price", "total_freight",
                           _ratio(F.col("total_freight"), F.col("total_price")).alias("freight_share"))
+
+
+def seller_review_trend(facts: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per seller and purchase month: scored reviews of the seller's orders, mean score and share of 1-2 scores.
+
+    Orders are reduced to one row per seller first, so an order with several
+    items of one seller counts its reviews once.
+    """
+    key = F.col("purchase_date_key").cast("string")
+    month = F.concat(F.substring(key, 1, 4), F.lit("-"), F.substring(key, 5, 2))
+    orders = facts.filter(F.col("seller_present")).select("seller_id", "order_id", month.alias("purchase_month")) \
+        .distinct()
+    scored = reviews.filter(F.col("review_score").isNotNull()).select("order_id", "review_score")
+    joined = orders.join(scored, "order_id", "inner")
+    return joined.groupBy("seller_id", "purchase_month").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.avg("review_score").alias("mean_score"),
+        F.avg((F.col("review_score") <= 2).cast("double")).alias("negative_share"),
+    )

@@ -1,0 +1,10 @@
+, so AS (
+    SELECT DISTINCT s.seller_id, f.order_id,
+           substr(CAST(f.purchase_date_key AS VARCHAR), 1, 4) || '-' || substr(CAST(f.purchase_date_key AS VARCHAR), 5, 2) AS purchase_month
+    FROM fact_order_items f JOIN dim_seller s ON f.seller_key = s.seller_key
+)
+SELECT so.seller_id, so.purchase_month, count(*) AS reviews, avg(r.review_score) AS mean_score,
+       avg(CASE WHEN r.review_score <= 2 THEN 1.0 ELSE 0.0 END) AS negative_share
+FROM so JOIN silver_reviews r ON so.order_id = r.order_id
+WHERE r.review_score IS NOT NULL
+GROUP BY 1, 2
