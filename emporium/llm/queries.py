@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm import (exact_dedup, language_id, pieces, quality_ranking, quality_rules, repeated_passages,
-                          segmentation, source_mix, token_counts, url_filter)
+                          segmentation, similarity_join, source_mix, token_counts, url_filter)
 
 URL_RULES = """
     SELECT * FROM VALUES
@@ -80,3 +80,8 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group of equal texts of every document, and which one stays."""
     found = exact_dedup.group_copies(_table(spark, folder, "documents"))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least nine tenths of their three-word phrases."""
+    return similarity_join.group_similar(_table(spark, folder, "documents"))
