@@ -30,6 +30,7 @@ SLOT_BITS = 20
 SLOT_PARTS = 64
 SKETCH_BITS = 1024
 MOST_MATCHES = 8
+MARKS = 1 << 23
 
 
 def _list(offsets: np.ndarray, values: np.ndarray) -> pa.ListArray:
@@ -192,17 +193,29 @@ def _screened_pairs(met: DataFrame, percent: int, nearest_only: bool) -> DataFra
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            row, phrases = phrase_sets(batch["text"], words)
-            offsets = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=batch.num_rows))])
-            yield pa.record_batch([batch["doc_id"], _list(offsets, phrases.view(np.int64))], ["doc_id", "phrases"])
+    """The pairs whose whole sets are similar enough.
 
+    Texts are not shuffled for this.  Tasks get a table of fixed size that marks
+    the hashes of the wanted ids and make sets of marked documents only; the
+    joins then drop the few that were marked by chance.
+    """
     pairs = settle(pairs, "pairs")
-    wanted = settle(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
-    sets = settle(docs.join(wanted, "doc_id", "left_semi").mapInArrow(run, "doc_id long, phrases array<long>")
-                  .dropDuplicates(["doc_id"]), "sets")
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)).cast("int").alias("mark")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).select(mark).distinct().toArrow()
+    marked = np.zeros(MARKS, bool)
+    marked[wanted["mark"].to_numpy()] = True
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(marked))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = np.unpackbits(shared.value).astype(bool)
+        for whole in batches:
+            for batch in slices([whole.filter(pa.array(marked[whole["mark"].to_numpy()]))]):
+                row, phrases = phrase_sets(batch["text"], words)
+                offsets = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=batch.num_rows))])
+                yield pa.record_batch([batch["doc_id"], _list(offsets, phrases.view(np.int64))], ["doc_id", "phrases"])
+
+    sets = settle(docs.where("doc_id is not null").select("doc_id", "text", mark)
+                  .mapInArrow(run, "doc_id long, phrases array<long>").dropDuplicates(["doc_id"]), "sets")
     first, second = (sets.select(F.col("doc_id").alias(c), F.col("phrases").alias(f"of_{c}")) for c in ("a", "b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     return pairs.join(first, "a").join(second, "b").where(
