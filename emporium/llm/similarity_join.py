@@ -57,6 +57,29 @@ def phrase_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return row[new], phrases[new]
 
 
+def parity_sketch(phrases: np.ndarray) -> bytes:
+    """For each of some hash values, whether an odd number of phrases has it.
+
+    Two sketches differ in at most as many bits as their sets have phrases that
+    only one of them holds.  Larger sets get more bits, so that this says enough.
+    """
+    bits = SKETCH_BITS
+    while bits < len(phrases) // 2:
+        bits *= 2
+    odd = np.bincount((phrases % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
+def folded(sketch: bytes, parts: int = 1) -> np.ndarray:
+    """The sketch that ``parts * SKETCH_BITS`` bits would have given, as 64-bit words."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, parts * SKETCH_BITS // 64), axis=0)
+
+
+def sketch_distance(a: bytes, b: bytes) -> int:
+    parts = min(len(a), len(b)) * 8 // SKETCH_BITS
+    return int(np.bitwise_count(folded(a, parts) ^ folded(b, parts)).sum())
+
+
 def phrase_frequencies(docs: DataFrame, words: int) -> np.ndarray:
     """How often the phrases of each hash slot occur in all texts: a table of fixed size."""
     size = (1 << SLOT_BITS) // SLOT_PARTS
@@ -102,8 +125,7 @@ def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
             first = np.concatenate([[0], np.cumsum(size)])
             sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(phrases + np.uint64(k)), dtype=np.uint64)]) for k in (1, 2)]
             digest = np.column_stack([s[first[1:]] - s[first[:-1]] for s in sums])
-            bits = np.bincount(row * SKETCH_BITS + (phrases % np.uint64(SKETCH_BITS)).astype(np.int64),
-                               minlength=batch.num_rows * SKETCH_BITS).reshape(-1, SKETCH_BITS) & 1
+            sketches = [parity_sketch(phrases[i:j]) for i, j in zip(first, first[1:])]
             rarity = levels[_slot(phrases)]
             order = np.argsort(rarity, kind="stable")
             order = order[np.argsort(row[order].astype(np.uint32), kind="stable")]
@@ -116,7 +138,7 @@ def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
             offsets = np.concatenate([[0], np.cumsum(np.bincount(row[prefix], minlength=len(size)))])
             yield pa.record_batch(
                 [batch["doc_id"], pa.array(size), pa.array([d.tobytes() for d in digest], pa.binary()), pa.array(matches),
-                 _list(offsets, phrases[prefix].view(np.int64)), pa.array([s.tobytes() for s in np.packbits(bits.astype(bool), axis=1)], pa.binary())],
+                 _list(offsets, phrases[prefix].view(np.int64)), pa.array(sketches, pa.binary())],
                 ["doc_id", "size", "digest", "matches", "prefix", "sketch"])
 
     return docs.mapInArrow(run, "doc_id long, size long, digest binary, matches long, prefix array<long>, sketch binary")
@@ -168,7 +190,8 @@ def _screened_pairs(met: DataFrame, percent: int, nearest_only: bool) -> DataFra
     def pairs(table: pa.Table) -> pa.Table:
         table = table.sort_by([("phrase", "ascending"), ("doc_id", "ascending")])
         phrase, ids, size, root = (table[c].to_numpy() for c in ("phrase", "doc_id", "size", "root"))
-        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
+        whole = table["sketch"].to_pylist()
+        sketch = np.array([folded(s) for s in whole])
         found: list[np.ndarray] = []
         low = np.arange(len(ids))
         step = 1
@@ -180,7 +203,10 @@ def _screened_pairs(met: DataFrame, percent: int, nearest_only: bool) -> DataFra
             ok = (root[low] != root[high]) & (np.abs(a - b) <= most)
             i, j = low[ok], high[ok]
             near = np.bitwise_count(sketch[i] ^ sketch[j]).sum(1) <= most[ok]
-            found.append(np.column_stack([ids[i[near]], ids[j[near]]]))
+            i, j, most = i[near], j[near], most[ok][near]
+            wide = np.flatnonzero((size[i] > 2 * SKETCH_BITS) & (size[j] > 2 * SKETCH_BITS))
+            far = [k for k in wide.tolist() if sketch_distance(whole[i[k]], whole[j[k]]) > most[k]]
+            found.append(np.delete(np.column_stack([ids[i], ids[j]]), far, axis=0))
             step += 1
         both = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
         if nearest_only and len(both):
