@@ -28,7 +28,7 @@ from emporium.llm.words import mix, run_hashes, slices, words_of
 
 SLOT_BITS = 20
 SLOT_PARTS = 64
-SKETCH_BITS = 1024
+SKETCH_BITS = 512
 MOST_MATCHES = 8
 MARKS = 1 << 23
 
