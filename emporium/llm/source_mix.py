@@ -70,7 +70,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, size: float =
     a null id counts as one id.  An empty table gives an empty table.
     """
     rates = settle(repetition_rates(docs, weights, size, source), "rates").select(
-        F.col("source").alias("__source"), "draws", "cumulative")
+        F.col("source").alias("__source"), F.col("draws").alias("__draws"), F.col("cumulative").alias("__cumulative"))
     rated = docs.join(rates, F.col(source).eqNullSafe(F.col("__source")))
 
     def uniform(i: Column) -> Column:
@@ -78,9 +78,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, size: float =
         return (bits.cast("double") + 0.5) / float(2**53)
 
     def draw(i: Column) -> Column:
-        return F.size(F.filter("cumulative", lambda c: c < uniform(i)))
+        return F.size(F.filter("__cumulative", lambda c: c < uniform(i)))
 
-    count = F.aggregate(F.sequence(F.lit(1), F.col("draws")), F.lit(0), lambda total, i: total + draw(i))
+    count = F.aggregate(F.sequence(F.lit(1), F.col("__draws")), F.lit(0), lambda total, i: total + draw(i))
     place = F.xxhash64(F.lit(seed), F.lit("place"), F.col(key), F.col("__copy"))
     return (
         rated.withColumn("__count", count)
@@ -89,5 +89,5 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, size: float =
         .withColumn("__place", place)
         .repartition("__place")
         .sortWithinPartitions("__place")
-        .select(*[docs[c] for c in docs.columns])
+        .select(*docs.columns)
     )
