@@ -208,14 +208,18 @@ def _screened_pairs(met: DataFrame, percent: int, nearest_only: bool) -> DataFra
             far = [k for k in wide.tolist() if sketch_distance(whole[i[k]], whole[j[k]]) > most[k]]
             found.append(np.delete(np.column_stack([ids[i], ids[j]]), far, axis=0))
             step += 1
-        both = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
-        if nearest_only and len(both):
-            both = both[np.lexsort((both[:, 0], both[:, 1]))]
-            both = both[np.concatenate([[True], both[1:, 1] != both[:-1, 1]])]
-        return pa.table({"a": both[:, 0], "b": both[:, 1]})
-
+        both = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
+        both = np.unique(both[:, ::-1], axis=0)  # by b, then a
+        opens = np.flatnonzero(np.concatenate([[True], both[1:, 0] != both[:-1, 0]]) if len(both) else np.zeros(0, bool))
+        if nearest_only:
+            both, opens = both[opens], np.arange(len(opens))
+        return pa.table({"b": both[opens, 0], "partners": _list(np.concatenate([opens, [len(both)]]), both[:, 1])})
+
+    # pairs travel as one list per document, for the same pair meets at many phrases
     return (met.withColumn("owner", F.pmod(F.xxhash64("phrase"), F.lit(owners))).groupBy("owner")
-            .applyInArrow(pairs, "a long, b long").distinct())
+            .applyInArrow(pairs, "b long, partners array<long>").groupBy("b")
+            .agg(F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners"))
+            .select(F.explode("partners").alias("a"), "b"))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
