@@ -23,25 +23,9 @@ from emporium.sources.contracts import RAW_TABLES
 FRESHNESS_AS_OF = _dt.datetime(2019, 4, 1)
 
 
-_MODELS: dict[tuple[str, str], Marketplace] = {}
-
-
 def _m(spark: SparkSession, raw_dir: str) -> Marketplace:
-    """The session's model over ``raw_dir``, built once and shared by every query.
-
-    Building the silver and gold plans costs driver time per DataFrame step,
-    so queries over the same folder in one application reuse the same plans
-    (and one run clock).  ``forget_models`` drops them when inputs change.
-    """
-    key = (spark.sparkContext.applicationId, raw_dir)
-    if key not in _MODELS:
-        _MODELS[key] = Marketplace(spark, raw_dir)
-    return _MODELS[key]
-
-
-def forget_models() -> None:
-    """Drop the shared models, e.g. after new raw files arrive in a folder."""
-    _MODELS.clear()
+    """The models over the files that ``raw_dir`` holds now, stamped with the current time."""
+    return Marketplace(spark, raw_dir)
 
 
 # ----------------------------------------------------------------- silver

@@ -7,6 +7,7 @@ from emporium.functions.dates import (
     day_of_week,
     days_between,
     hours_between,
+    micros_between,
     is_weekend,
     month_index,
     month_name,

@@ -26,6 +26,12 @@ def days_between(start, end) -> Column:
     return F.datediff(F.to_date(_col(end)), F.to_date(_col(start))).cast("bigint")
 
 
+def micros_between(start, end) -> Column:
+    """Microseconds from ``start`` to ``end``, both zoneless, whatever the session's time zone."""
+    seconds = (_col(end) - _col(start)).cast("interval second").cast("decimal(20,6)")
+    return (seconds * 1_000_000).cast("bigint")
+
+
 def add_days(c, n) -> Column:
     """Date plus ``n`` days."""
     return F.date_add(_col(c), n if isinstance(n, Column) else F.lit(n))
@@ -58,4 +64,4 @@ def month_name(c) -> Column:
 
 def hours_between(start, end) -> Column:
     """Hours from ``start`` to ``end`` as a double (seconds over 3600)."""
-    return (F.unix_micros(F.to_timestamp(_col(end))) - F.unix_micros(F.to_timestamp(_col(start)))) / 3.6e9
+    return micros_between(start, end) / 3.6e9

@@ -95,7 +95,7 @@ def as_timestamp(value) -> Column:
     if isinstance(value, Column):
         return value
     if isinstance(value, _dt.datetime):
-        return F.lit(value.replace(tzinfo=None)).cast("timestamp_ntz")
+        value = value.replace(tzinfo=None)
     if isinstance(value, _dt.date):
         return F.lit(value.isoformat()).cast("timestamp_ntz")
     return F.lit(str(value)).cast("timestamp_ntz")

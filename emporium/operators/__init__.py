@@ -4,7 +4,6 @@ from emporium.operators.dedup import earliest_per_key, latest_per_key, silver_de
 from emporium.operators.merge import upsert, upsert_columns
 from emporium.operators.relational import (
     Rule,
-    broadcast_if_bounded,
     centroid,
     count_violations,
     find_orphans,

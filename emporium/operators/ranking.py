@@ -12,6 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporium.session import shared_dir
+
+
+def _numbered(ranged: DataFrame) -> DataFrame:
+    """The range-partitioned rows with their partition's number, written to the checkpoint folder.
+
+    Range bounds come from a sample, so a second plan over the same rows may
+    cut them elsewhere.  Everything that is computed per partition therefore
+    reads this one copy.
+    """
+    shared_dir(ranged.sparkSession)
+    return ranged.withColumn("__pid", F.spark_partition_id()).checkpoint()
+
 
 def global_rank(df: DataFrame, value: str, descending: bool = True, alias: str = "rank",
                 partitions: int | None = None) -> DataFrame:
@@ -19,7 +32,7 @@ def global_rank(df: DataFrame, value: str, descending: bool = True, alias: str =
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)
-    ranged = df.repartitionByRange(n, order).withColumn("__pid", F.spark_partition_id())
+    ranged = _numbered(df.repartitionByRange(n, order))
     sizes = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     earlier = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("__pid", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
@@ -45,7 +58,7 @@ def previous_in_key(df: DataFrame, key: str, order: list[str], carry: list[str],
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(key).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in order]
-    ranged = df.repartitionByRange(n, *sort).withColumn("__pid", F.spark_partition_id())
+    ranged = _numbered(df.repartitionByRange(n, *sort))
     within = Window.partitionBy("__pid", key).orderBy(*[F.col(c).asc_nulls_last() for c in order])
     looked = ranged.select("*", *[F.lag(c).over(within).alias(f"{prefix}{c}") for c in carry],
                            F.row_number().over(within).alias("__pos"))

@@ -18,17 +18,6 @@ def _names(cols) -> list[str]:
 
 # ----------------------------------------------------------------- joins
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcasting after checking it has at most ``max_rows`` rows.
-
-    The check is one small counting job.  Above the bound the frame is returned
-    unmarked and the join falls back to a shuffle join (AQE may still
-    broadcast it from measured sizes).
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def lookup_key(df: DataFrame, dim: DataFrame, on: str, key: str, dim_on: str | None = None,
                default: str = UNKNOWN_KEY) -> DataFrame:
     """Left join a dimension's key by a natural key; a miss gets ``default``.

@@ -21,6 +21,7 @@ from emporium.functions import (
     as_timestamp,
     days_between,
     hours_between,
+    micros_between,
     late_flag,
     month_index,
     year_month,
@@ -75,7 +76,7 @@ def fulfillment_funnel(orders: DataFrame) -> DataFrame:
     """Per stage: orders with both times, mean and exact median hours spent."""
     spans = orders.select(F.inline(F.array(*[
         F.struct(F.lit(stage).alias("stage"),
-                 (F.unix_micros(F.col(end).cast("timestamp")) - F.unix_micros(F.col(start).cast("timestamp")))
+                 micros_between(start, end)
                  .alias("micros"))
         for stage, start, end in FUNNEL_STAGES
     ]))).filter(F.col("micros").isNotNull())
@@ -481,8 +482,7 @@ def review_response_time(reviews: DataFrame) -> DataFrame:
     rows = reviews.filter(F.col("review_creation_date").isNotNull() & F.col("review_answer_timestamp").isNotNull())
     rows = rows.select(
         year_month("review_creation_date").alias("creation_month"),
-        (F.unix_micros(F.col("review_answer_timestamp").cast("timestamp"))
-         - F.unix_micros(F.col("review_creation_date").cast("timestamp"))).alias("micros"))
+        micros_between("review_creation_date", "review_answer_timestamp").alias("micros"))
     stats = rows.groupBy("creation_month").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.avg((F.col("micros") <= 48 * 3_600_000_000).cast("double")).alias("within_48h_share"))
@@ -557,7 +557,7 @@ def order_arrival_lag(raw_orders: DataFrame) -> DataFrame:
     event = F.greatest("order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
                        "order_delivered_customer_date")
     rows = parsed.select("loaded_at", event.alias("event_time")).filter(F.col("event_time").isNotNull())
-    lag_micros = F.unix_micros(F.col("loaded_at").cast("timestamp")) - F.unix_micros(F.col("event_time").cast("timestamp"))
+    lag_micros = micros_between("event_time", "loaded_at")
     rows = rows.select(year_month("loaded_at").alias("load_month"), lag_micros.alias("lag"),
                        (F.col("event_time") > F.col("loaded_at")).alias("early"))
     return rows.groupBy("load_month").agg(

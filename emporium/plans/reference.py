@@ -1,8 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what each deterministic query returns.
 
-The silver and gold models are written once as common table expressions
-(``sql/silver_tables.sql``, ``sql/gold_tables.sql``); each query's own file
-in ``sql/`` is the final ``SELECT`` over them.  The raw tables must be
+The silver tables are written once as common table expressions
+(``sql/silver_tables.sql``); each query's own file in ``sql/`` is the final
+``SELECT`` over them.  The raw tables must be
 registered under their names (``raw_orders`` and so on).
 """
 
@@ -21,10 +21,9 @@ def _read(name: str) -> str:
 
 def available() -> list[str]:
     """Names of the queries that have reference SQL."""
-    skip = {"silver_tables", "gold_tables"}
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in skip)
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "silver_tables")
 
 
 def reference_sql(name: str) -> str:
-    """Full DuckDB statement for a query: the shared models, then its own SELECT."""
-    return "WITH " + _read("silver_tables").strip() + ",\n" + _read("gold_tables").strip() + "\n" + _read(name)
+    """Full DuckDB statement for a query: the silver tables, then its own SELECT."""
+    return "WITH " + _read("silver_tables").strip() + "\n" + _read(name)

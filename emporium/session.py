@@ -60,9 +60,9 @@ def build_session(master: str = "local[*]", app_name: str = "emporium",
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for job outputs and checkpoints.
 
-    Uses the session's ``spark.checkpoint.dir``.  Only when the session has none
-    (a local run) is a fresh local folder created and registered as the
-    checkpoint folder.
+    Uses the session's ``spark.checkpoint.dir``.  A local session without one
+    gets a fresh local folder; on a cluster that is an error, for executors
+    could not see each other's files there.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -71,6 +71,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured.removeprefix("file:")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="emporium-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().removeprefix("file:")

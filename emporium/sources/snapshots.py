@@ -36,6 +36,11 @@ class SnapshotTable:
         done = self.versions()
         return done[-1] if done else None
 
+    def before(self, version: int) -> DataFrame:
+        """The newest committed version below ``version``, which is what ``version`` builds on."""
+        earlier = [v for v in self.versions() if v < version]
+        return self.read(earlier[-1]) if earlier else self.spark.createDataFrame([], self.schema)
+
     def read(self, version: int | None = None) -> DataFrame:
         v = self.latest_version() if version is None else version
         if v is None:

@@ -60,7 +60,7 @@ def stream_order_status(spark: SparkSession, source: str, checkpoint: str, table
     table = SnapshotTable(spark, table_root, _fold_schema(spark))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = table.read()
+        current = table.before(batch_id + 1)
         merged = upsert(current, batch.select(*current.columns), ["order_id"])
         table.publish(merged, batch_id + 1)
 
@@ -136,7 +136,7 @@ def stream_watermarked_purchases(spark: SparkSession, source: str, checkpoint: s
     table = SnapshotTable(spark, table_root, HOURLY_SCHEMA)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        previous = table.read()
+        previous = table.before(batch_id + 1)
         table.publish(previous.unionByName(batch.select(*previous.columns)), batch_id + 1)
 
     _run(out.writeStream.outputMode("append").foreachBatch(append), checkpoint)
@@ -195,8 +195,8 @@ def stream_bronze_load(spark: SparkSession, landing_dir: str, bronze: BronzeStor
 
     The file stream lists new files (their contents are not read by the
     stream); each micro-batch reads its files with the feed contract and
-    appends them to bronze as one batch whose id is the micro-batch id plus
-    one, so a replayed micro-batch overwrites its own unpublished batch.
+    appends them to bronze as the store's next batch.  The batch's marker names
+    the stream and micro-batch, so a replay finds what is already published.
     """
     listing = T.StructType([
         T.StructField("path", T.StringType(), False),
@@ -213,8 +213,11 @@ def stream_bronze_load(spark: SparkSession, landing_dir: str, bronze: BronzeStor
         paths = sorted(r["path"] for r in batch.collect())
         if not paths:
             return
+        note = f"{checkpoint} micro-batch {batch_id}"
+        if not bronze.markers().where(F.col("note") == note).isEmpty():
+            return
         now = clock()
-        bid = batch_id + 1
+        bid = bronze.next_batch_id()
         try:
             # common case: every file shares the first file's header, which Spark checks per file
             df = read_raw_csv(spark, paths, contract, now, header=read_header(spark, paths[0]), check_headers=True)
@@ -227,7 +230,7 @@ def stream_bronze_load(spark: SparkSession, landing_dir: str, bronze: BronzeStor
                 by_header.setdefault(tuple(read_header(spark, p)), []).append(p)
             frames = [read_raw_csv(spark, ps, contract, now, header=list(h)) for h, ps in by_header.items()]
             rows = bronze.write_table(contract.table, union_all(frames), bid)
-        bronze.commit(bid, now, {contract.feed: rows}, note=f"{len(paths)} files")
+        bronze.commit(bid, now, {contract.feed: rows}, note=note)
 
     _run(files.writeStream.foreachBatch(land), checkpoint)
 
@@ -248,15 +251,18 @@ def apply_loads(spark: SparkSession, bronze: BronzeStore, store: SilverStore, ba
     Whole-row entities take the winner of each key's latest load (load time
     leads their ordering); geolocation takes each zip's latest load centroid;
     orders keep first-load columns and take status and delivery time from the
-    latest load.  Batches at or below the published position are skipped, so
-    a replayed micro-batch changes nothing.  Twelve ledger rows are appended
+    latest load.  Loads up to the published position, the same one that the
+    silver batch reads and writes, are skipped, so no load is applied twice.  Twelve ledger rows are appended
     per applied load.  ``load_times`` maps batch ids to their load times when
     the caller already has the markers.
     """
     now = now or utc_now()
     latest = store.latest()
-    done = -1 if latest is None or latest["position"] is None else _position_batch(latest)
-    todo = sorted(b for b in batch_ids if b > done)
+    position = None if latest is None else latest["position"]
+    if load_times is None:
+        load_times = {r["batch_id"]: r["loaded_at"] for r in
+                      bronze.markers().where(F.col("batch_id").isin(list(batch_ids))).collect()}
+    todo = sorted(b for b in batch_ids if position is None or load_times[b] > position)
     if not todo:
         return None
     run_id = 1 if latest is None else latest["run_id"] + 1
@@ -287,18 +293,10 @@ def apply_loads(spark: SparkSession, bronze: BronzeStore, store: SilverStore, ba
     per_load = Q.dq_rule_counts_by(lambda t: bronze.read(t, todo), "batch_id")
     ledger = Q.dq_audit_rows_by(per_load, orphans, "batch_id", now)
     ledger.write.mode("overwrite").parquet(os.path.join(store.root, "audit_log", f"run_id={run_id}"))
-    if load_times and todo[-1] in load_times:
-        position = load_times[todo[-1]]
-    else:
-        position = bronze.markers().filter(F.col("batch_id") == todo[-1]).first()["loaded_at"]
-    store.commit(run_id, position, {**paths, "__last_batch": str(todo[-1])}, now)
+    store.commit(run_id, max(load_times[b] for b in todo), paths, now)
     return {"run_id": run_id, "batches": todo}
 
 
-def _position_batch(latest: dict) -> int:
-    return int(latest["tables"].get("__last_batch", -1))
-
-
 def stream_silver(spark: SparkSession, bronze: BronzeStore, store: SilverStore, checkpoint: str,
                   max_files: int | None = None) -> None:
     """Refresh silver from bronze as loads are published, then stop.
