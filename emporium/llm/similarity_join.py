@@ -11,6 +11,10 @@ whose distance never exceeds the true one, so no similar pair is lost.  What
 passes is verified on the whole sets.  The first round follows one link per
 document, the second one only pairs that are still in different groups, so a
 large group of near copies does not emit all of its pairs.
+
+Documents that meet at a very common phrase are spread over many tasks.  The
+first round compares them within random blocks; the second one compares every
+block with those that hold other groups, and never a group with itself.
 """
 
 from __future__ import annotations
@@ -31,6 +35,7 @@ SLOT_PARTS = 64
 SKETCH_BITS = 512
 MOST_MATCHES = 8
 MARKS = 1 << 23
+BLOCK = 1024
 
 
 def _list(offsets: np.ndarray, values: np.ndarray) -> pa.ListArray:
@@ -110,15 +115,19 @@ def phrase_frequencies(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: set size, set digest, prefix phrases, matches needed and parity sketch."""
+    """Per document: set size, set digest, prefix phrases, matches needed and parity sketch.
+
+    Prefix phrases that may be frequent enough to weigh on a single task are listed apart.
+    """
     counts = phrase_frequencies(docs, words)
+    heavy = counts > counts.sum() / (4 * shuffle_width(docs.sparkSession))
     usual = max(1.0, float(np.median(counts)))
     # 0 for slots that hold nothing unusual, then one level for each doubling
     level = np.where(counts > 4 * usual + 20, np.log2(counts + 1), 0).astype(np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(level)
+    shared = docs.sparkSession.sparkContext.broadcast((level, heavy))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels = shared.value
+        levels, heavy = shared.value
         for batch in slices(batches):
             row, phrases = phrase_sets(batch["text"], words)
             size = np.bincount(row, minlength=batch.num_rows)
@@ -135,17 +144,20 @@ def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
             cost = np.bincount(row, weights=np.where(place < shortest[row], rarity[order].astype(float), 0.0), minlength=len(size))
             matches = np.minimum(1 + (cost / np.maximum(shortest, 1)).astype(np.int64), np.clip(overlap, 1, MOST_MATCHES))
             prefix = order[place < (shortest + matches - 1)[row]]
-            offsets = np.concatenate([[0], np.cumsum(np.bincount(row[prefix], minlength=len(size)))])
+            often = heavy[_slot(phrases[prefix])]
+            lists = [_list(np.concatenate([[0], np.cumsum(np.bincount(row[part], minlength=len(size)))]), phrases[part].view(np.int64))
+                     for part in (prefix[~often], prefix[often])]
             yield pa.record_batch(
                 [batch["doc_id"], pa.array(size), pa.array([d.tobytes() for d in digest], pa.binary()), pa.array(matches),
-                 _list(offsets, phrases[prefix].view(np.int64)), pa.array(sketches, pa.binary())],
-                ["doc_id", "size", "digest", "matches", "prefix", "sketch"])
+                 *lists, pa.array(sketches, pa.binary())],
+                ["doc_id", "size", "digest", "matches", "prefix", "frequent", "sketch"])
 
-    return docs.mapInArrow(run, "doc_id long, size long, digest binary, matches long, prefix array<long>, sketch binary")
+    return docs.mapInArrow(run, "doc_id long, size long, digest binary, matches long, prefix array<long>, frequent array<long>, "
+                                "sketch binary")
 
 
 def _shared_phrases(sets: DataFrame) -> DataFrame:
-    """``doc_id`` and ``phrase`` for prefix phrases of several sets, of sets with enough of them."""
+    """``doc_id`` and its prefix ``phrases`` that several sets have, each with their number, of sets with enough of them."""
     owners = shuffle_width(sets.sparkSession)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,31 +183,69 @@ def _shared_phrases(sets: DataFrame) -> DataFrame:
         sizes = np.diff(np.concatenate([opens, [len(phrases)]]))
         several = np.repeat(sizes > 1, sizes)
         least = np.repeat(np.minimum.reduceat(matches, opens), sizes)
-        return pa.table({"doc_id": ids[several], "phrase": phrases[several], "least": least[several]})
+        return pa.table({"doc_id": ids[several], "phrase": phrases[several], "sets": np.repeat(sizes, sizes)[several],
+                         "least": least[several]})
 
     met = sets.select("doc_id", "prefix", "matches").mapInArrow(
         send, "owner int, phrases binary, ids binary, matches binary").groupBy("owner").applyInArrow(
-        meet, "doc_id long, phrase long, least long")
-    return (met.groupBy("doc_id").agg(F.collect_list("phrase").alias("phrases"), F.min("least").alias("least"))
+        meet, "doc_id long, phrase long, sets long, least long")
+    # counted before the shuffle, so that no task gathers the documents of a frequent phrase
+    frequent = sets.select("doc_id", "matches", F.explode("frequent").alias("phrase"))
+    known = settle(frequent.groupBy("phrase").agg(F.count(F.lit(1)).alias("sets"), F.min("matches").alias("least"))
+                   .where("sets > 1"), "frequent")
+    met = met.union(frequent.join(known, "phrase").select("doc_id", "phrase", "sets", "least"))
+    return (met.groupBy("doc_id").agg(F.collect_list(F.struct("phrase", "sets")).alias("phrases"), F.min("least").alias("least"))
             .where("size(phrases) >= least").select("doc_id", "phrases"))
 
 
+def _random_blocks(met: DataFrame, block: int) -> DataFrame:
+    """Add ``spot``, where documents meet: their phrase or, if it has many, a random block of its documents."""
+    blocks = F.ceil(F.col("sets") / block)
+    part = F.pmod(F.xxhash64("doc_id", "phrase"), blocks)
+    return met.withColumn("spot", F.when(blocks > 1, F.xxhash64("phrase", part)).otherwise(F.col("phrase")))
+
+
+def _facing_blocks(met: DataFrame, block: int) -> DataFrame:
+    """Add ``spot`` such that any two documents of different groups that share a phrase meet at one.
+
+    The documents of a common phrase are cut into blocks of its largest group and
+    blocks of all others, the guests.  Guests meet every block, the largest
+    group's documents meet guests only.
+    """
+    few = met.where(F.col("sets") <= block).withColumn("spot", F.col("phrase"))
+    many = met.where(F.col("sets") > block)
+    largest = (many.groupBy("phrase", "root").count().groupBy("phrase")
+               .agg(F.max_by("root", F.struct("count", "root")).alias("home"), F.max("count").alias("own"), F.sum("count").alias("all"))
+               .where("all > own")
+               .select("phrase", "home", F.ceil(F.col("own") / block).alias("homes"),
+                       F.ceil((F.col("all") - F.col("own")) / block).alias("guests")))
+    at_home = F.col("root") == F.col("home")
+    part = F.pmod(F.xxhash64("doc_id"), F.when(at_home, F.col("homes")).otherwise(F.col("guests")))
+    homes, guests = (F.sequence(F.lit(0).cast("long"), F.col(c) - 1) for c in ("homes", "guests"))
+    with_guests = F.transform(guests, lambda g: F.xxhash64("phrase", F.lit("home"), "part", g))
+    with_homes = F.transform(homes, lambda h: F.xxhash64("phrase", F.lit("home"), h, "part"))
+    among_guests = F.transform(guests, lambda g: F.xxhash64("phrase", F.lit("guests"), F.least("part", g), F.greatest("part", g)))
+    spots = F.when(at_home, with_guests).otherwise(F.concat(with_homes, among_guests))
+    spread = many.join(settle(largest, "largest"), "phrase").withColumn("part", part).withColumn("spot", F.explode(spots))
+    return few.union(spread.select(few.columns))
+
+
 def _screened_pairs(met: DataFrame, percent: int, nearest_only: bool) -> DataFrame:
-    """Pairs ``a < b`` of different groups that meet at a phrase and may be similar by size and sketch.
+    """Pairs ``a < b`` of different groups that meet at a spot and may be similar by size and sketch.
 
-    ``nearest_only`` gives each document its smallest partner per block of phrases only.
+    ``nearest_only`` gives each document its smallest partner per task only.
     """
     owners = shuffle_width(met.sparkSession)
 
     def pairs(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("phrase", "ascending"), ("doc_id", "ascending")])
-        phrase, ids, size, root = (table[c].to_numpy() for c in ("phrase", "doc_id", "size", "root"))
+        table = table.sort_by([("spot", "ascending"), ("doc_id", "ascending")])
+        spot, ids, size, root = (table[c].to_numpy() for c in ("spot", "doc_id", "size", "root"))
         whole = table["sketch"].to_pylist()
         sketch = np.array([folded(s) for s in whole])
         found: list[np.ndarray] = []
         low = np.arange(len(ids))
         step = 1
-        while len(low := low[low + step < len(ids)]) and len(low := low[phrase[low] == phrase[low + step]]):
+        while len(low := low[low + step < len(ids)]) and len(low := low[spot[low] == spot[low + step]]):
             high = low + step
             a, b = size[low], size[high]
             # similar sets differ in at most this many phrases
@@ -216,7 +266,8 @@ def _screened_pairs(met: DataFrame, percent: int, nearest_only: bool) -> DataFra
         return pa.table({"b": both[opens, 0], "partners": _list(np.concatenate([opens, [len(both)]]), both[:, 1])})
 
     # pairs travel as one list per document, for the same pair meets at many phrases
-    return (met.withColumn("owner", F.pmod(F.xxhash64("phrase"), F.lit(owners))).groupBy("owner")
+    owner = F.pmod(F.xxhash64("spot"), F.lit(owners)).alias("owner")
+    return (met.select("spot", "doc_id", "size", "root", "sketch", owner).groupBy("owner")
             .applyInArrow(pairs, "b long, partners array<long>").groupBy("b")
             .agg(F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners"))
             .select(F.explode("partners").alias("a"), "b"))
@@ -252,7 +303,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
         100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
 
 
-def group_similar(docs: DataFrame, words: int = 3, percent: int = 90, key: str = "doc_id", text: str = "text") -> DataFrame:
+def group_similar(docs: DataFrame, words: int = 3, percent: int = 90, key: str = "doc_id", text: str = "text",
+                  block: int = BLOCK) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
 
     A text's set holds its distinct phrases of ``words`` words, A-Z lower-cased;
@@ -261,20 +313,24 @@ def group_similar(docs: DataFrame, words: int = 3, percent: int = 90, key: str =
     is named by its smallest id.  Null and empty texts have an empty set and are
     linked with nothing.  A row with a null id is linked with nothing and has a
     null component; rows that share an id should be repeats of one text.
+
+    Where more than ``block`` sets share a phrase, they are compared in blocks of
+    about that size; the result does not depend on it.
     """
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     profiles = settle(_profiles(rows, words, percent), "profiles")
     known = profiles.where("size > 0 and doc_id is not null")
     # equal sets are one class, represented by its smallest id
-    classes = settle(known.groupBy("digest").agg(F.min(F.struct("doc_id", "size", "matches", "prefix", "sketch")).alias("c"))
+    classes = settle(known.groupBy("digest").agg(F.min(F.struct("doc_id", "size", "matches", "prefix", "frequent", "sketch")).alias("c"))
                      .select("digest", "c.*"), "classes")
     shared = settle(_shared_phrases(classes), "shared")
     met = shared.join(classes.select("doc_id", "size", "sketch"), "doc_id").select(
-        F.explode("phrases").alias("phrase"), "doc_id", "size", "sketch")
-    links = settle(_verified(_screened_pairs(met.withColumn("root", F.col("doc_id")), percent, True), rows, words, percent), "near")
+        F.inline("phrases"), "doc_id", "size", "sketch")
+    alone = _random_blocks(met.withColumn("root", F.col("doc_id")), block)
+    links = settle(_verified(_screened_pairs(alone, percent, True), rows, words, percent), "near")
     roots = connected_components(links)
     grouped = met.join(roots, F.col("doc_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "doc_id")).drop("node")
-    more = _verified(_screened_pairs(grouped, percent, False), rows, words, percent)
+    more = _verified(_screened_pairs(_facing_blocks(grouped, block), percent, False), rows, words, percent)
     roots = connected_components(links.union(more))
     named = classes.select("digest", F.col("doc_id").alias("node")).join(roots, "node", "left").select(
         F.col("digest").alias("set"), F.coalesce("root", "node").alias("root"))

@@ -66,8 +66,8 @@ def test_copies_without_id_stay(spark):
     assert rows == [(0, None, 1, True), (0, None, 1, True), (1, 2, 3, False), (1, 2, 3, False), (2, 2, 3, True)]
 
 
-@pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80), (1, 50)])
-def test_similar_groups(docs, texts, words, percent):
+@pytest.mark.parametrize(("words", "percent", "block"), [(3, 90, 1000), (5, 80, 2), (1, 50, 3)])
+def test_similar_groups(docs, texts, words, percent, block):
     sets = []
     for t in texts:
         w = (t or "").encode().lower().split()
@@ -78,10 +78,18 @@ def test_similar_groups(docs, texts, words, percent):
             if a and b and 100 * len(a & b) >= percent * len(a | b):
                 low, high = sorted((root[i], root[j]))
                 root = [low if r == high else r for r in root]
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in group_similar(docs, words, percent).collect()}
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in group_similar(docs, words, percent, block=block).collect()}
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_similar_groups_that_meet_at_one_very_frequent_word(spark):
+    texts = ["x " * 40 + f"own{i}" for i in range(30)] + ["x", "other words"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for block in (4, 1000):
+        got = {r["doc_id"]: r["component_id"] for r in group_similar(docs, 1, 50, block=block).collect()}
+        assert got == {**dict.fromkeys(range(31), 0), 31: 31}
+
+
 def test_repeated_passages(docs, texts):
     seen, expected = set(), {}
     for i, t in enumerate(texts):
