@@ -32,10 +32,13 @@ from emporium.llm.words import mix, run_hashes, slices, words_of
 
 SLOT_BITS = 20
 SLOT_PARTS = 64
+SHORT_BITS = 128
+SHORT_SET = 192
 SKETCH_BITS = 512
 MOST_MATCHES = 8
 MARKS = 1 << 23
 BLOCK = 1024
+FIRST_PHRASES = 4
 
 
 def _list(offsets: np.ndarray, values: np.ndarray) -> pa.ListArray:
@@ -68,21 +71,21 @@ def parity_sketch(phrases: np.ndarray) -> bytes:
     Two sketches differ in at most as many bits as their sets have phrases that
     only one of them holds.  Larger sets get more bits, so that this says enough.
     """
-    bits = SKETCH_BITS
+    bits = SKETCH_BITS if len(phrases) > SHORT_SET else SHORT_BITS
     while bits < len(phrases) // 2:
         bits *= 2
     odd = np.bincount((phrases % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(bool)).tobytes()
 
 
-def folded(sketch: bytes, parts: int = 1) -> np.ndarray:
-    """The sketch that ``parts * SKETCH_BITS`` bits would have given, as 64-bit words."""
-    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, parts * SKETCH_BITS // 64), axis=0)
+def folded(sketch: bytes, bits: int) -> np.ndarray:
+    """The sketch that so many ``bits`` would have given, as 64-bit words."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, bits // 64), axis=0)
 
 
 def sketch_distance(a: bytes, b: bytes) -> int:
-    parts = min(len(a), len(b)) * 8 // SKETCH_BITS
-    return int(np.bitwise_count(folded(a, parts) ^ folded(b, parts)).sum())
+    bits = 8 * min(len(a), len(b))
+    return int(np.bitwise_count(folded(a, bits) ^ folded(b, bits)).sum())
 
 
 def phrase_frequencies(docs: DataFrame, words: int) -> np.ndarray:
@@ -241,7 +244,9 @@ def _screened_pairs(met: DataFrame, percent: int, nearest_only: bool) -> DataFra
         table = table.sort_by([("spot", "ascending"), ("doc_id", "ascending")])
         spot, ids, size, root = (table[c].to_numpy() for c in ("spot", "doc_id", "size", "root"))
         whole = table["sketch"].to_pylist()
-        sketch = np.array([folded(s) for s in whole])
+        short = np.array([folded(s, SHORT_BITS) for s in whole])
+        # short sets have no long sketch; it is looked at only where both have one
+        long = np.array([folded(s, SKETCH_BITS) if 8 * len(s) >= SKETCH_BITS else np.zeros(SKETCH_BITS // 64, np.uint64) for s in whole])
         found: list[np.ndarray] = []
         low = np.arange(len(ids))
         step = 1
@@ -252,8 +257,11 @@ def _screened_pairs(met: DataFrame, percent: int, nearest_only: bool) -> DataFra
             most = (a + b) * (100 - percent) // (100 + percent)
             ok = (root[low] != root[high]) & (np.abs(a - b) <= most)
             i, j = low[ok], high[ok]
-            near = np.bitwise_count(sketch[i] ^ sketch[j]).sum(1) <= most[ok]
-            i, j, most = i[near], j[near], most[ok][near]
+            most = most[ok]
+            near = np.bitwise_count(short[i] ^ short[j]).sum(1) <= most
+            i, j, most = i[near], j[near], most[near]
+            near = (np.minimum(size[i], size[j]) <= SHORT_SET) | (np.bitwise_count(long[i] ^ long[j]).sum(1) <= most)
+            i, j, most = i[near], j[near], most[near]
             wide = np.flatnonzero((size[i] > 2 * SKETCH_BITS) & (size[j] > 2 * SKETCH_BITS))
             far = [k for k in wide.tolist() if sketch_distance(whole[i[k]], whole[j[k]]) > most[k]]
             found.append(np.delete(np.column_stack([ids[i], ids[j]]), far, axis=0))
@@ -326,7 +334,11 @@ def group_similar(docs: DataFrame, words: int = 3, percent: int = 90, key: str =
     shared = settle(_shared_phrases(classes), "shared")
     met = shared.join(classes.select("doc_id", "size", "sketch"), "doc_id").select(
         F.inline("phrases"), "doc_id", "size", "sketch")
-    alone = _random_blocks(met.withColumn("root", F.col("doc_id")), block)
+    # near copies agree on most phrases, so also on some of their first; the second round takes all phrases
+    first = shared.withColumn("phrases", F.slice(F.array_sort("phrases"), 1, FIRST_PHRASES))
+    first = first.join(classes.select("doc_id", "size", "sketch"), "doc_id").select(
+        F.inline("phrases"), F.col("doc_id").alias("root"), "doc_id", "size", "sketch")
+    alone = _random_blocks(first, block)
     links = settle(_verified(_screened_pairs(alone, percent, True), rows, words, percent), "near")
     roots = connected_components(links)
     grouped = met.join(roots, F.col("doc_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "doc_id")).drop("node")
