@@ -20,7 +20,6 @@ class FeedContract:
     table: str
     file_name: str
     columns: tuple[str, ...]
-    multiline: bool = False
 
     @property
     def bronze_schema(self) -> T.StructType:
@@ -44,7 +43,7 @@ FEEDS: tuple[FeedContract, ...] = (
         "order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value")),
     FeedContract("reviews", "raw_reviews", "reviews.csv", (
         "review_id", "order_id", "review_score", "review_comment_title", "review_comment_message",
-        "review_creation_date", "review_answer_timestamp"), multiline=True),
+        "review_creation_date", "review_answer_timestamp")),
     FeedContract("customers", "raw_customers", "customers.csv", (
         "customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state")),
     FeedContract("sellers", "raw_sellers", "sellers.csv", (

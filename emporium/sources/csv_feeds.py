@@ -124,6 +124,12 @@ def null_na_tokens(c: str, tokens: Sequence[str] = NA_TOKENS):
     return F.when((col == "") | col.isin(*tokens), F.lit(None).cast("string")).otherwise(col)
 
 
+def has_quoted_line_breaks(spark: SparkSession, paths: Sequence[str]) -> bool:
+    """Whether some line has an odd number of quotes, so that a quoted field goes on in the next line."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(list(paths)).where(quotes % 2 == 1).isEmpty()
+
+
 def read_raw_csv(spark: SparkSession, paths: str | Sequence[str], contract: FeedContract, loaded_at,
                  header: Sequence[str] | None = None, tokens: Sequence[str] = NA_TOKENS,
                  check_headers: bool = False) -> DataFrame:
@@ -133,7 +139,8 @@ def read_raw_csv(spark: SparkSession, paths: str | Sequence[str], contract: Feed
     order, read from the first file when not given); every file of one call
     must share that header.  A row with too many or too few fields makes the
     read fail.  ``loaded_at`` is one constant per load and ``source_file`` the
-    file's base name.  With ``check_headers`` Spark verifies, file by file
+    file's base name.  Quoted fields may hold line breaks in any feed; files
+    without any are split among tasks.  With ``check_headers`` Spark verifies, file by file
     while reading, that each header equals ``header`` in order (ignoring case).
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
@@ -142,7 +149,7 @@ def read_raw_csv(spark: SparkSession, paths: str | Sequence[str], contract: Feed
     schema = T.StructType([T.StructField(f, T.StringType(), True) for f in fields])
     df = (
         spark.read.schema(schema)
-        .options(header=True, multiLine=contract.multiline, escape='"', quote='"', mode="FAILFAST",
+        .options(header=True, multiLine=has_quoted_line_breaks(spark, paths), escape='"', quote='"', mode="FAILFAST",
                  enforceSchema=not check_headers, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(paths)
     )

@@ -68,6 +68,16 @@ def test_read_raw_csv_binds_by_name_and_nulls_tokens(spark, scratch):
     assert r2["review_answer_timestamp"] is None and r1["source_file"] == "reviews.csv"
 
 
+def test_quoted_line_break_in_a_city(spark, scratch):
+    os.makedirs(scratch, exist_ok=True)
+    contract = next(c for c in FEEDS if c.feed == "sellers")
+    path = os.path.join(scratch, "sellers_with_break.csv")
+    with open(path, "w", newline="") as f:
+        f.write(",".join(contract.columns) + '\ns1,01000,"sao\npaulo ""sp""",SP\ns2,01001,santos,SP\n')
+    rows = read_raw_csv(spark, path, contract, dt.datetime(2018, 1, 1)).orderBy("seller_id").collect()
+    assert [(r["seller_id"], r["seller_city"]) for r in rows] == [("s1", 'sao\npaulo "sp"'), ("s2", "santos")]
+
+
 def test_ragged_row_publishes_nothing(spark, scratch):
     landing = os.path.join(scratch, "landing")
     write_feeds(landing, rows_per_feed={"sellers": ["s1,01310,sp"]})
