@@ -101,10 +101,15 @@ class Lattice(dict):
         return result
 
     def search(self, unit: str, n: int) -> list[tuple[float, array]]:
-        """The ``n`` best segmentations, best first, by A* from the end with forward scores as estimates."""
+        """The ``n`` best segmentations, best first, by A* from the end with forward scores as estimates.
+
+        Of equal estimates the newest goes first, so a path is completed before its ties are.  A position is
+        left at most ``n`` times: the estimates are exact, so what comes later is worse than ``n`` others.
+        """
         edges = self.edges(unit)
         score = self.forward(edges)
         found: list[tuple[float, array]] = []
+        left = [0] * (len(unit) + 1)
         # (estimate, tie order, position, score so far, pieces so far as a linked list)
         agenda, order = [(-score[len(unit)], 0, len(unit), 0.0, None)], 0
         while agenda and len(found) < n:
@@ -116,8 +121,11 @@ class Lattice(dict):
                     path = path[1]
                 found.append((-estimate, self.ids(unit, steps)))
                 continue
+            if left[end] == n:
+                continue
+            left[end] += 1
             for start, cost, i in edges[end]:
-                order += 1
+                order -= 1
                 heapq.heappush(agenda, (-(score[start] + cost + tail), order, start, cost + tail, ((start, i), path)))
         return found
 
@@ -140,8 +148,10 @@ def n_best(lattice: Lattice, text: str | None, n: int) -> tuple[np.ndarray, list
         if gap > -WORST / 2:
             break
         ranked = lattice.search(units[place], n)
-        joined = [(loss + ranked[0][0] - score, (*picks, (place, other)) if rank else picks)
-                  for loss, picks in results for rank, (score, other) in enumerate(ranked)]
+        # a tie may come before the segmentation that ids has, or push it out
+        others = [r for r in ranked if r[1].tobytes() != solved[place][0]][:n - 1]
+        joined = results + [(loss + ranked[0][0] - score, (*picks, (place, other)))
+                            for loss, picks in results for score, other in others]
         results = heapq.nsmallest(n, joined, key=lambda r: r[0])
     at = np.concatenate([[0], np.cumsum(np.fromiter((len(s[0]) for s in solved), np.int64, len(solved)) // 4)]) if len(results) > 1 else None
     return ids, [(total - loss, [(int(at[p]), int(at[p + 1] - at[p]), other.tolist()) for p, other in sorted(picks, key=lambda x: x[0])])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from heapq import heappush
+
 import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
@@ -41,6 +43,28 @@ def test_n_best_scores_match_the_library(model, library, text):
         assert library.decode(changed) == text
 
 
+@pytest.mark.parametrize("text", ["-" * 20, "#" * 20, "-" * 1000, "#" * 1000])
+def test_long_runs_of_one_character_have_n_different_segmentations(model, library, text, monkeypatch):
+    pushed = []
+
+    def push(agenda, entry):
+        pushed.append(1)
+        assert len(pushed) < 20_000
+        heappush(agenda, entry)
+
+    monkeypatch.setattr(segmentation.heapq, "heappush", push)
+    ids, best = segmentation.n_best(segmentation.Lattice(pieces.Vocabulary(model)), text, 4)
+    found = set()
+    for expected, changes in best:
+        changed = ids.tolist()
+        for at, size, other in reversed(changes):
+            changed[at:at + size] = other
+        assert sum(library.get_score(i) for i in changed) == expected
+        assert library.decode(changed) == text
+        found.add(tuple(changed))
+    assert len(found) == len(best) == 4
+
+
 def test_every_text_survives_a_round_trip_and_counts_agree(spark, model):
     docs = spark.createDataFrame([(i, t, "x", "y", "z", "k") for i, t in enumerate(TEXTS)], DOCS)
     tokens = segmentation.encode(docs, model)
