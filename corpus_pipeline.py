@@ -14,27 +14,32 @@ from pyspark.sql import functions as F
 from emporium.llm import exact_dedup, language_id, pieces, segmentation, similarity_join, source_mix
 from emporium.llm.stored import settle
 
+ROW = "__row"
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose language is recognised; texts that are null or have no letters go."""
-    found = language_id.identify_language(docs, language_id.fit_language_model(docs))
-    return _only(docs, found.where(F.col("lang_pred") != language_id.UNKNOWN))
+    rows = _keyed(docs)
+    found = language_id.identify_language(rows, language_id.fit_language_model(docs), key=ROW)
+    return _only(docs, rows, found.where(F.col("lang_pred") != language_id.UNKNOWN))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return _only(docs, exact_dedup.group_copies(docs).where("kept"))
+    rows = _keyed(docs)
+    return _only(docs, rows, exact_dedup.group_copies(rows, key=ROW).where("kept"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of similar texts."""
-    groups = similarity_join.group_similar(docs, words=5, percent=80)
-    return _only(docs, groups.where("doc_id = component_id"))
+    rows = _keyed(docs)
+    groups = similarity_join.group_similar(rows, words=5, percent=80, key=ROW)
+    return _only(docs, rows, groups.where(F.col(ROW) == F.col("component_id")))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that every source weighs the same."""
-    return source_mix.mix_sources(docs)
+    return source_mix.mix_sources(_keyed(docs), key=ROW).select(*docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,15 +56,29 @@ STAGES = [
 ]
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is among those of ``kept``; a null id counts as a value."""
-    ids = settle(kept.select(F.col("doc_id").alias("kept_id")).distinct(), "kept")
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key in ``ROW`` that no two rows share.
+
+    That is the id where every row has its own.  If ids are null or repeated, rows
+    are numbered and written down, so that a number stays with its row.
+    """
+    if ROW in docs.columns:
+        return docs
+    ids = docs.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("doc_id").alias("different")).first()
+    if ids["rows"] == ids["different"]:
+        return docs.withColumn(ROW, F.col("doc_id"))
+    return settle(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def _only(docs: DataFrame, rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The columns of ``docs`` for those of its keyed ``rows`` whose key is in ``kept``."""
+    keys = settle(kept.select(F.col(ROW).alias("kept_row")), "kept")
+    return rows.join(keys, F.col(ROW) == F.col("kept_row"), "left_semi").select(*docs.columns)
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs = _keyed(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     for name, stage in STAGES[:-1]:
         docs = settle(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return STAGES[-1][1](spark, docs, sf_dir)

@@ -24,3 +24,18 @@ def test_stages(spark, tmp_path):
     assert kept["near copies"] == everything - {0, 2, 3, 4}
     assert kept["source mix"] <= kept["near copies"]
     assert corpus_pipeline.run(spark, str(tmp_path)).where("n_tokens > 0").count() == docs.count()
+
+
+def test_rows_without_an_id_of_their_own_are_judged_one_by_one(spark, tmp_path):
+    texts = [" ".join(f"{w}{i}" for w in ("some", "words", "of", "text", "number")) for i in range(40)]
+    # made up: ids are null or repeated, and rows to reject share them with rows to keep
+    rows = [(None if i % 2 else 7, t, "en", "a") for i, t in enumerate(texts)]
+    rows += [(None, None, "en", "a"), (7, "123", "en", "a"), (None, texts[1].upper(), "en", "a"), (7, texts[0], "en", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, str(tmp_path)).cache()
+        assert docs.count() == (42 if name == "language" else 40)
+    assert {r["text"].lower() for r in docs.collect()} == set(texts)
+    mixed = corpus_pipeline.mixed_sources(spark, docs, str(tmp_path))
+    assert 1 < mixed.where("doc_id is null").select("text").distinct().count() < 20
