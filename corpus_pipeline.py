@@ -18,9 +18,15 @@ ROW = "__row"
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose language is recognised; texts that are null or have no letters go."""
+    """Keep the documents whose language is recognised; texts that are null or have no letters go.
+
+    Where no document names its language, none can be learnt, and all other texts stay.
+    """
+    model = language_id.fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = _keyed(docs)
-    found = language_id.identify_language(rows, language_id.fit_language_model(docs), key=ROW)
+    found = language_id.identify_language(rows, model, key=ROW)
     return _only(docs, rows, found.where(F.col("lang_pred") != language_id.UNKNOWN))
 
 

@@ -39,3 +39,9 @@ def test_rows_without_an_id_of_their_own_are_judged_one_by_one(spark, tmp_path):
     assert {r["text"].lower() for r in docs.collect()} == set(texts)
     mixed = corpus_pipeline.mixed_sources(spark, docs, str(tmp_path))
     assert 1 < mixed.where("doc_id is null").select("text").distinct().count() < 20
+
+
+def test_texts_stay_where_no_language_is_known(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "слово", None), (3, "12 - 3", None), (4, None, None), (5, "", None)],
+                                 "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, str(tmp_path)).collect()} == {1, 2}
