@@ -114,17 +114,22 @@ def group_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     Texts are equal when they agree after lower-casing A-Z; null counts as
     empty.  ``keep_id`` is the largest id of the group, ``group_size`` its number
     of rows, ``kept`` whether the row is the one that stays and ``digest`` the
-    SHA-256 of the normalised text.  Rows that share an id stay or go together.  A
-    row with a null id is not compared: it stays, with a null ``keep_id``.
+    SHA-256 of the normalised text.  Exactly one row of each group stays, also
+    where several have its largest id.  A row with a null id is not compared: it
+    stays, with a null ``keep_id``.
     """
-    digests = settle(digest_texts(docs, key, text), "digests")
+    # rows are numbered before they are written down, so that a number stays with its row
+    digests = settle(digest_texts(docs, key, text).withColumn("row", F.monotonically_increasing_id()), "digests")
     hits = settle(suspects(digests), "suspects")
     compared = digest_texts(docs.join(hits, F.col(key) == F.col("suspect"), "left_semi"), key, text, with_text=True)
     # grouping by the text itself is the comparison; copies collapse before the shuffle
     groups = (compared.groupBy("digest", "folded")
               .agg(F.max("doc_id").alias("largest"), F.count(F.lit(1)).alias("rows"))
               .where("rows > 1").select(F.col("digest").alias("same"), "largest", "rows"))
+    last = (digests.join(hits, F.col("doc_id") == F.col("suspect"), "left_semi").groupBy(F.col("digest").alias("of"))
+            .agg(F.max(F.struct("doc_id", "row"))["row"].alias("last")))
+    groups = groups.join(last, F.col("same") == F.col("of"))
     found = digests.join(groups, (F.col("digest") == F.col("same")) & F.col("doc_id").isNotNull(), "left")
-    keep = F.coalesce("largest", "doc_id")
-    return found.select(F.col("doc_id").alias(key), keep.alias("keep_id"), F.coalesce("rows", F.lit(1)).alias("group_size"),
-                        keep.eqNullSafe(F.col("doc_id")).alias("kept"), "digest")
+    return found.select(F.col("doc_id").alias(key), F.coalesce("largest", "doc_id").alias("keep_id"),
+                        F.coalesce("rows", F.lit(1)).alias("group_size"),
+                        F.coalesce(F.col("row") == F.col("last"), F.lit(True)).alias("kept"), "digest")

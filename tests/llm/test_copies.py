@@ -66,6 +66,14 @@ def test_copies_without_id_stay(spark):
     assert rows == [(0, None, 1, True), (0, None, 1, True), (1, 2, 3, False), (1, 2, 3, False), (2, 2, 3, True)]
 
 
+def test_one_row_stays_of_a_table_loaded_twice(spark):
+    once = spark.createDataFrame([(1, "a"), (2, "A"), (3, "b"), (4, None)], "doc_id long, text string")
+    rows = group_copies(once.union(once)).collect()
+    assert sorted((r["doc_id"], r["keep_id"], r["group_size"]) for r in rows) == sorted(
+        [(1, 2, 4), (2, 2, 4), (3, 3, 2), (4, 4, 2)] * 2)
+    assert sorted(r["doc_id"] for r in rows if r["kept"]) == [2, 3, 4]
+
+
 @pytest.mark.parametrize(("words", "percent", "block"), [(3, 90, 1000), (5, 80, 2), (1, 50, 3)])
 def test_similar_groups(docs, texts, words, percent, block):
     sets = []
