@@ -12,6 +12,7 @@ blocks are then chained.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,6 +34,7 @@ SCRIPTS = (
     ("Tamil", 0x0B80, 0x0BFF), ("Thai", 0x0E00, 0x0E7F), ("Georgian", 0x10A0, 0x10FF), ("Kana", 0x3040, 0x30FF),
     ("Han", 0x4E00, 0x9FFF), ("Hangul", 0xAC00, 0xD7AF),
 )
+UNLISTED = len(SCRIPTS)
 _FIRSTS = np.array([first for _, first, _ in SCRIPTS])
 _LASTS = np.array([last for _, _, last in SCRIPTS])
 _FOLD = np.arange(256, dtype=np.uint32)
@@ -51,18 +53,26 @@ def trigram_ids(data: np.ndarray) -> np.ndarray:
 
 
 def word_scripts(words: Words) -> np.ndarray:
-    """The script of each word: that of its last non-Latin letter, else Latin (0), or -1 without letters."""
+    """The script of each word: that of its last non-Latin letter, else Latin (0), or -1 without letters.
+
+    A word whose letters are all of scripts that ``SCRIPTS`` does not list is ``UNLISTED``.
+    """
     sums = np.concatenate([[0], np.cumsum(_ASCII_LETTER[words.data])])
     script = np.where(sums[words.ends] > sums[words.starts], 0, -1)
     lead = np.flatnonzero(words.data >= 0xC2)
     if len(lead):
         tail = np.concatenate([words.data, np.zeros(3, np.uint8)]).astype(np.int64)
-        a, b, c = tail[lead], tail[lead + 1] & 63, tail[lead + 2] & 63
-        point = np.where(a < 0xE0, ((a & 31) << 6) | b, np.where(a < 0xF0, ((a & 15) << 12) | (b << 6) | c, 0x10000))
+        a, b, c, d = tail[lead], tail[lead + 1] & 63, tail[lead + 2] & 63, tail[lead + 3] & 63
+        point = np.where(a < 0xE0, ((a & 31) << 6) | b, np.where(
+            a < 0xF0, ((a & 15) << 12) | (b << 6) | c, ((a & 7) << 18) | (b << 12) | (c << 6) | d))
         at = np.searchsorted(_FIRSTS, point, "right") - 1
         ok = (at >= 0) & (point <= _LASTS[at])
         place = np.searchsorted(words.starts, lead[ok], "right") - 1
         np.maximum.at(script, place, at[ok])
+        others, which = np.unique(point[~ok], return_inverse=True)
+        letter = np.array([unicodedata.category(chr(x)).startswith("L") for x in others.tolist()], bool)[which]
+        place = np.searchsorted(words.starts, lead[~ok][letter], "right") - 1
+        script[place[script[place] < 0]] = UNLISTED
     return script
 
 
@@ -90,7 +100,7 @@ def fit_language_model(docs: DataFrame, language: str = "lang", text: str = "tex
             ids, scripts = trigram_ids(words.data), word_scripts(words)
             for k, name in enumerate(names.dictionary.to_pylist()):
                 found = np.concatenate([np.bincount(ids[of_byte == k], minlength=TRIGRAMS),
-                                        np.bincount(scripts[of_word == k] + 1, minlength=len(SCRIPTS) + 1)[1:]])
+                                        np.bincount(scripts[of_word == k] + 1, minlength=len(SCRIPTS) + 2)[1:-1]])
                 total[name] = total.get(name, 0) + found
         for name, found in total.items():
             at = np.flatnonzero(found)

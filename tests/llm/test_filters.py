@@ -77,6 +77,14 @@ def test_languages_and_spans(spark):
     assert rows[4]["score"] == 0
 
 
+def test_trigrams_decide_where_the_script_is_not_listed(spark):
+    learn = spark.createDataFrame([("en", "the cat sat on the mat"), ("gu", "બિલાડી સાદડી પર બેઠી છે"), ("te", "పిల్లి చాప మీద కూర్చుంది"),
+                                   ("vi", "con mèo ngồi trên tấm thảm việt")] * 20, "lang string, text string")
+    docs = spark.createDataFrame([(1, "పిల్లి మీద"), (2, "સાદડી પર"), (3, "– “12” 🙂"), (4, "mèo việt")], "doc_id long, text string")
+    found = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in identify_language(docs, fit_language_model(learn)).collect()}
+    assert found == {1: ("te", 1.0), 2: ("gu", 1.0), 3: ("und", 0.0), 4: ("vi", 1.0)}
+
+
 def test_ranking_without_labels_scores_the_cut(spark):
     measured = measure(spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string"))
     ranking = fit_ranking(measured.withColumn("label", F.lit(None).cast("int")))
