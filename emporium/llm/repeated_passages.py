@@ -1,12 +1,11 @@
-"""Cut passages that already occur earlier in the corpus, by relative Lempel-Ziv parsing.
+"""Cut passages that already occur earlier in the corpus, by a join of hashed windows.
 
-Every text is factored against all earlier text.  The reference is cut into
-blocks around anchors, the smallest hashed phrase within reach, so equal
-windows of words always meet in the same block whatever surrounds them.  A
-factor grows for as long as the next window is also found earlier in its block;
-where an anchor ends a block, the windows across the factor boundary belong to
-the next block and are looked up there, so nothing is lost at boundaries.
-Factors of at least one window are duplicate spans.
+A window is a fixed number of consecutive words.  Windows are dealt to blocks
+by their anchors, the smallest hashed phrase inside each, so equal windows
+always meet in the same block whatever surrounds them.  A window whose hash
+also starts earlier is a repeat, and neighbouring repeats in a block form one
+span.  Where the anchor changes, the next windows are looked up in another
+block, so nothing is lost at boundaries.
 
 Slices of documents look up their own windows first and send only the first
 occurrence of each, so a passage that a third of all documents share reaches a
@@ -54,7 +53,7 @@ def _spans(docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def repeated_spans(docs: DataFrame, window: int = 20, phrase: int = 8, key: str = "doc_id",
                    text: str = "text") -> DataFrame:
-    """Factors found earlier: ``doc_id``, ``first`` word and ``size`` in words.
+    """Passages found earlier: ``doc_id``, ``first`` word and ``size`` in words.
 
     A span is a run of windows whose words also start earlier, in a document
     with a smaller id or further ahead in the same one.  Spans may overlap.  Rows with a
