@@ -29,7 +29,7 @@ def _held_out(doc_id: Column) -> Column:
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Token ids and the four best segmentations of every document."""
+    """Token ids and the four best segmentations of every document, and whether the ids decode to its text."""
     return segmentation.encode(_table(spark, folder, "documents"), pieces.read_model(pieces.default_model()))
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from emporium.llm.pieces import CACHED_LENGTH, CACHED_UNITS, SPACE, Vocabulary
 from emporium.llm.words import slices
 
-SCHEMA = ("n_tokens long, ids array<int>, "
+SCHEMA = ("n_tokens long, ids array<int>, restored boolean, "
           "nbest array<struct<score: double, changes: array<struct<at: int, size: int, ids: array<int>>>>>")
 
 
@@ -187,22 +187,25 @@ def encode(docs: DataFrame, model: bytes, n: int = 4, key: str = "doc_id", text:
 
     ``ids`` is the best segmentation; ``nbest`` has up to ``n`` scores, best
     first, each with the changes that turn ``ids`` into that segmentation.
+    ``restored`` tells whether decoding ``ids`` gives the text again.
     Null and empty texts have no tokens and one segmentation with score 0.
     Only ``key`` and ``text`` are read; repeated rows are encoded one by one.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = _lattice(model)
+        lattice, decoder = _lattice(model), _decoder(model)
         change = pa.struct([("at", pa.int32()), ("size", pa.int32()), ("ids", pa.list_(pa.int32()))])
         kind = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(change))]))
         for batch in slices(batches):
-            results = [n_best(lattice, t, n) for t in batch["text"].to_pylist()]
+            texts = batch["text"].to_pylist()
+            results = [n_best(lattice, t, n) for t in texts]
+            restored = [decoder(ids.tolist()) == (t or "") for t, (ids, _) in zip(texts, results)]
             sizes = np.array([len(ids) for ids, _ in results])
             offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([ids for ids, _ in results])))
             best = pa.array([[{"score": s, "changes": [dict(zip(("at", "size", "ids"), c)) for c in changes]}
                               for s, changes in found] for _, found in results], kind)
-            yield pa.record_batch([batch["key"], pa.array(sizes, pa.int64()), ids, best],
-                                  ["key", "n_tokens", "ids", "nbest"])
+            yield pa.record_batch([batch["key"], pa.array(sizes, pa.int64()), ids, pa.array(restored, pa.bool_()), best],
+                                  ["key", "n_tokens", "ids", "restored", "nbest"])
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     return rows.mapInArrow(run, f"key {dict(rows.dtypes)['key']}, {SCHEMA}").withColumnRenamed("key", key)

@@ -75,6 +75,13 @@ def test_every_text_survives_a_round_trip_and_counts_agree(spark, model):
     assert sizes[5] == sizes[6] == 0 and sizes[0] == sizes[8]
 
 
+def test_encoding_tells_whether_the_ids_give_the_text_back(spark, model):
+    texts = [*TEXTS, "a▁b"]  # the sign that pieces have for a space comes back as a space
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    restored = {r["doc_id"]: r["restored"] for r in segmentation.encode(docs, model).collect()}
+    assert restored == {i: i < len(TEXTS) for i in range(len(texts))}
+
+
 def test_empty_table(spark, model):
     docs = spark.createDataFrame([], DOCS)
     assert segmentation.encode(docs, model).count() == token_counts.count_tokens(docs, model).count() == 0
