@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import (exact_dedup, language_id, pieces, quality_ranking, quality_rules, repeated_passages,
+from emporium.llm import (exact_dedup, language_id, phrase_mining, pieces, quality_ranking, quality_rules, repeated_passages,
                           segmentation, similarity_join, source_mix, token_counts, url_filter)
 
 URL_RULES = """
@@ -85,3 +85,8 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least nine tenths of their three-word phrases."""
     return similarity_join.group_similar(_table(spark, folder, "documents"))
+
+
+def typical_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two to four words per language whose words belong together most."""
+    return phrase_mining.rank_phrases(phrase_mining.frequent_phrases(_table(spark, folder, "documents")))

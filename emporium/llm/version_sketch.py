@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from emporium.llm.stored import settle
 
 GROUPS = 3
-SIZE = 4  # cells per group of a fingerprint, and of the first try to compare two versions
-GROWTH = 10
+SIZE = 4  # cells per group of a fingerprint
+FIRST_SIZE, GROWTH = 64, 10  # of the tables that compare two versions; empty cells have no rows and cost nothing
 SWEEPS = 2  # over all groups while emptying them
 # A paragraph is a line, or a sentence of one.
 BREAKS = r"(?<=[.!?])\s|\n"
@@ -97,7 +97,7 @@ def differing_paragraphs(pairs: DataFrame, keys: list[str]) -> DataFrame:
     must be unique and not null.  Pairs without differences have no row.  However much two versions differ,
     all of it is found.
     """
-    todo, size, found = pairs.select(*keys, "old", "new"), SIZE, []
+    todo, size, found = pairs.select(*keys, "old", "new"), FIRST_SIZE, []
     while True:
         # all cells of a pair meet in one partition here; what follows groups by more than the keys and stays there
         cells = _subtracted(todo.repartition(*keys), keys, size)
