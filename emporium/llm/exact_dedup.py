@@ -121,7 +121,8 @@ def group_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     # rows are numbered before they are written down, so that a number stays with its row
     digests = settle(digest_texts(docs, key, text).withColumn("row", F.monotonically_increasing_id()), "digests")
     hits = settle(suspects(digests), "suspects")
-    compared = digest_texts(docs.join(hits, F.col(key) == F.col("suspect"), "left_semi"), key, text, with_text=True)
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    compared = digest_texts(texts.join(hits, F.col("id") == F.col("suspect"), "left_semi"), "id", with_text=True)
     # grouping by the text itself is the comparison; copies collapse before the shuffle
     groups = (compared.groupBy("digest", "folded")
               .agg(F.max("doc_id").alias("largest"), F.count(F.lit(1)).alias("rows"))

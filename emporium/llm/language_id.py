@@ -27,6 +27,7 @@ from emporium.llm.words import SLICE_BYTES, Words, slices, words_of
 TRIGRAMS = 1 << 16
 BLOCK = 128
 UNKNOWN = "und"
+TEXT_BYTES = SLICE_BYTES // 4  # labelled at once; every byte needs about 60 bytes of memory
 # First and last code point of the letters of each script.
 SCRIPTS = (
     ("Latin", 0x0041, 0x024F), ("Greek", 0x0370, 0x03FF), ("Cyrillic", 0x0400, 0x052F), ("Armenian", 0x0530, 0x058F),
@@ -92,7 +93,7 @@ def fit_language_model(docs: DataFrame, language: str = "lang", text: str = "tex
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
-        for batch in slices(batches):
+        for batch in slices(batches, most=TEXT_BYTES):
             words, names = words_of(batch["text"]), batch["lang"].dictionary_encode()
             code = names.indices.to_numpy()
             of_byte = np.repeat(code, np.diff(words.bounds))
@@ -130,21 +131,27 @@ def label_words(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.nd
     order = np.argsort(-sizes, kind="stable")  # the blocks still running at any step come first
     starts, sizes = starts[order], sizes[order]
     running = np.searchsorted(-sizes, -np.arange(BLOCK), "left")
-    # value[b, s, l]: best score of block b so far when its first word has language s and its latest has l
-    value = np.where(np.eye(kinds, dtype=bool), 0.0, -np.inf)[None].repeat(len(starts), 0)
-    came = np.zeros((BLOCK, len(starts), kinds, kinds), np.int16)
     stay = np.arange(kinds, dtype=np.int16)
-    for t in range(BLOCK):
-        n = running[t]
-        if not n:
-            break
-        now = value[:n]
-        if t:
-            top = now.argmax(2)
-            switched = np.take_along_axis(now, top[:, :, None], 2) - penalty
-            came[t, :n] = np.where(now >= switched, stay, top[:, :, None])
-            now = np.maximum(now, switched)
-        value[:n] = now + scores[starts[:n] + t][:, None, :]
+
+    def run(value: np.ndarray, came: np.ndarray | None = None) -> np.ndarray:
+        """Carry the scores in ``value[block, ..., latest language]`` through the blocks; ``came`` takes the ways back."""
+        for t in range(BLOCK):
+            n = running[t]
+            if not n:
+                break
+            now = value[:n]
+            if t:
+                top = now.argmax(-1)[..., None]
+                switched = np.take_along_axis(now, top, -1) - penalty
+                if came is not None:
+                    came[t, :n] = np.where(now >= switched, stay, top)
+                now = np.maximum(now, switched)
+            gain = scores[starts[:n] + t]
+            value[:n] = now + (gain if value.ndim == 2 else gain[:, None, :])
+        return value
+
+    # value[b, s, l]: best score of block b when its first word has language s and its last has l
+    value = run(np.where(np.eye(kinds, dtype=bool), 0.0, -np.inf)[None].repeat(len(starts), 0))
     # chain the blocks of each text
     place = np.empty_like(order)
     place[order] = np.arange(len(order))
@@ -167,6 +174,9 @@ def label_words(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.nd
         end[b] = last[texts]
         begin[b] = entered[b, end[b]]
         last[texts] = left[b, begin[b]]
+    # with the first language known, one way back per word and language is enough
+    came = np.zeros((BLOCK, len(starts), kinds), np.int16)
+    run(np.where(stay == begin[:, None], 0.0, -np.inf), came)
     labels = np.zeros(total, np.int64)
     now = end.copy()
     for t in range(BLOCK - 1, -1, -1):
@@ -174,7 +184,7 @@ def label_words(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.nd
         b = np.arange(n)
         labels[starts[:n] + t] = now[:n]
         if t:
-            now[:n] = came[t, b, begin[:n], now[:n]]
+            now[:n] = came[t, b, now[:n]]
     return labels
 
 
@@ -194,7 +204,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, switch_penalty: flo
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trigrams, scripts = shared.value
-        most = SLICE_BYTES // max(1, kinds * kinds // 16)
+        most = TEXT_BYTES // max(1, kinds * kinds // 16)
         for batch in slices(batches, most=most):
             words = words_of(batch["text"])
             counts = words.counts

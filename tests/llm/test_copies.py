@@ -66,6 +66,12 @@ def test_copies_without_id_stay(spark):
     assert rows == [(0, None, 1, True), (0, None, 1, True), (1, 2, 3, False), (1, 2, 3, False), (2, 2, 3, True)]
 
 
+def test_columns_named_like_those_within(spark):
+    docs = spark.createDataFrame([(1, "a", 5, 6, "x"), (2, "A", 1, 7, "y")], "suspect long, folded string, doc_id long, row long, digest string")
+    rows = group_copies(docs, key="suspect", text="folded").collect()
+    assert sorted((r["suspect"], r["keep_id"], r["kept"]) for r in rows) == [(1, 2, False), (2, 2, True)]
+
+
 def test_one_row_stays_of_a_table_loaded_twice(spark):
     once = spark.createDataFrame([(1, "a"), (2, "A"), (3, "b"), (4, None)], "doc_id long, text string")
     rows = group_copies(once.union(once)).collect()

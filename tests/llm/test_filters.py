@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from emporium.llm import queries
-from emporium.llm.language_id import fit_language_model, identify_language
+from emporium.llm.language_id import BLOCK, fit_language_model, identify_language, label_words
 from emporium.llm.quality_ranking import fit_ranking, measure, score_quality
 from emporium.llm.quality_rules import judge_quality
 from emporium.llm.source_mix import mix_sources
@@ -60,6 +61,32 @@ def test_mix_reaches_the_weights(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_rows_without_an_id_are_drawn_one_by_one(spark):
+    docs = spark.range(1000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("s").alias("source"), F.col("id").alias("own"))
+    for seed in (17, 18):
+        drawn = mix_sources(docs, seed=seed)
+        assert 850 < drawn.count() < 1150 and 550 < drawn.select("own").distinct().count() < 720
+
+
+@pytest.mark.parametrize("kinds", [1, 3, 40])
+def test_labels_equal_a_plain_viterbi_pass(kinds):
+    rng = np.random.default_rng(kinds)
+    counts = np.array([0, 1, 5, BLOCK, 0, BLOCK + 1, 3 * BLOCK + 7])
+    scores = rng.normal(size=(counts.sum(), kinds))
+    labels, at = label_words(scores, counts, 2.0), 0
+    for n in counts:
+        best, back = np.zeros(kinds), []
+        for gain in scores[at:at + n]:
+            moves = best[:, None] - np.where(np.eye(kinds, dtype=bool), 0.0, 2.0 * bool(back))
+            back.append(moves.argmax(0) if back else np.arange(kinds))
+            best = (moves.max(0) if len(back) > 1 else best) + gain
+        path = [int(best.argmax())]
+        for ways in back[:0:-1]:
+            path.append(int(ways[path[-1]]))
+        assert labels[at:at + n].tolist() == (path[::-1] if n else [])
+        at += n
+
+
 def test_languages_and_spans(spark):
     learn = spark.createDataFrame(
         [("en", "the cat sat on the mat and looked at this thing with that other one"),
