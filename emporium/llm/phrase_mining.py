@@ -25,7 +25,7 @@ from emporium.llm.stored import settle
 from emporium.llm.words import mix, run_hashes, slices, words_of
 from emporium.session import shared_dir
 
-BITS = 1 << 26  # of the table; about ten for each frequent phrase keep needless counts rare
+BITS = 1 << 23  # of the table; with fewer than ten for each frequent phrase, needless counts take more time
 BUCKET = 1 << 15  # bits per row while the table is put together
 COUNTS = "lang string, size int, phrase string, bit long, n long"
 _SPACED = np.ones(256, bool)
@@ -140,6 +140,7 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, shards:
         summed = both.groupBy("lang", "size", "phrase").agg(F.max("bit").alias("bit"), F.sum("n").alias("n"), F.min("since").alias("since"))
         # what has seen all shards and is rare will not be needed again
         counts = settle(summed.where((F.col("n") >= least) | (F.col("size") == 0) | (F.col("since") > step + 1 - shards)), "phrases")
+        shared.destroy()
         tables.append(_reached(counts, least))
     return counts.where((F.col("n") >= least) | (F.col("size") == 0)).select("lang", "size", "phrase", "n")
 
