@@ -108,7 +108,8 @@ def differing_paragraphs(pairs: DataFrame, keys: list[str]) -> DataFrame:
             *[F.collect_list(F.when((F.col("n") == n) & F.col("place").isNull(), F.col("found"))).alias(c)
               for c, n in (("removed", 1), ("added", -1))]), "differences")
         found.append(tried.where("left = 0").drop("left"))
-        failed = tried.where("left > 0").select(*keys)
+        # written down on its own, so that Spark sees how few these are and need not shuffle all pairs
+        failed = settle(tried.where("left > 0").select(*keys), "failed")
         if failed.isEmpty():
             return reduce(DataFrame.union, found)
         todo = todo.join(failed, keys, "left_semi")
@@ -116,6 +117,6 @@ def differing_paragraphs(pairs: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def likeness(old: str, removed: str = "removed", added: str = "added") -> Column:
-    """Share of both versions' paragraphs that both have, from the old ones and the differences (null: none)."""
-    gone, new = (F.coalesce(F.size(F.col(c)), F.lit(0)) for c in (removed, added))
+    """Share of both versions' paragraphs that both have, from the old ones and the numbers of differences (null: none)."""
+    gone, new = (F.coalesce(F.col(c), F.lit(0)) for c in (removed, added))
     return F.when(F.size(old) + new == 0, 1.0).otherwise((F.size(old) - gone) / (F.size(old) + new))

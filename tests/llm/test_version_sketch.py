@@ -27,9 +27,9 @@ def compared(spark):
     rows = [(i, "clash", *pair) for i, pair in enumerate(made_up_versions())]
     texts = spark.createDataFrame(rows, "id long, place string, a string, b string")
     pairs = texts.select("*", paragraph_digests("a").alias("old"), paragraph_digests("b").alias("new"))
-    found = differing_paragraphs(pairs, ["id"])
+    found = differing_paragraphs(pairs, ["id"]).select("*", F.size("removed").alias("gone"), F.size("added").alias("more"))
     return pairs.join(found, "id", "left").select(
-        "id", "a", "b", "old", "new", "removed", "added", likeness("old").alias("near"),
+        "id", "a", "b", "old", "new", "removed", "added", likeness("old", "gone", "more").alias("near"),
         fingerprint("old").alias("old_print"), fingerprint("new").alias("new_print")).collect()
 
 
@@ -51,4 +51,5 @@ def test_nothing_to_compare(spark):
     pairs = spark.createDataFrame([(1, None, None), (2, [], [])], "id long, old array<long>, new array<long>")
     assert differing_paragraphs(pairs, ["id"]).count() == 0
     assert differing_paragraphs(pairs.limit(0), ["id"]).count() == 0
-    assert pairs.select(likeness("old", "new", "new").alias("x")).where(F.col("x") == 1).count() >= 1
+    none = F.lit(None).cast("int")
+    assert pairs.where("id = 2").withColumns({"removed": none, "added": none}).select(likeness("old")).first()[0] == 1
