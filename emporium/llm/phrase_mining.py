@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.stored import settle
-from emporium.llm.words import mix, run_hashes, slices, words_of
+from emporium.llm.words import SLICE_BYTES, mix, run_hashes, slices, words_of
 from emporium.session import shared_dir
 
 BITS = 1 << 23  # of the table; with fewer than ten for each frequent phrase, needless counts take more time
@@ -114,7 +114,7 @@ def _reached(counts: DataFrame, least: int) -> np.ndarray:
     return table
 
 
-def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, shards: int = 4, text: str = "text",
+def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, shards: int = 2, text: str = "text",
                      language: str = "lang") -> DataFrame:
     """``lang``, ``size``, ``phrase`` and ``n`` of all phrases of up to ``longest`` words that occur ``least`` times.
 
@@ -132,7 +132,7 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, shards:
         shared = spark.sparkContext.broadcast((tables[step], tables[step - shards] if step >= shards else None))
 
         def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches):
+            for batch in slices(batches, most=2 * SLICE_BYTES):
                 yield from _count(batch, longest, *shared.value)
 
         new = parts[step % shards].mapInArrow(scan, COUNTS).withColumn("since", F.lit(step))
