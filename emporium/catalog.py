@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.plans import analytics as A
+from emporium.plans import batch as B
 from emporium.plans import gold as G
 from emporium.plans import quality as Q
 from emporium.plans.model import Marketplace
+from emporium.session import new_work_dir
 from emporium.sources.contracts import RAW_TABLES
+from emporium.sources.raw import parquet_folder
 
 FRESHNESS_AS_OF = _dt.datetime(2019, 4, 1)
 
@@ -117,9 +120,11 @@ def fact_reviews(spark, raw_dir) -> DataFrame:
     return _m(spark, raw_dir).fact_reviews
 
 
-def build_star_schema(spark, raw_dir) -> DataFrame:
-    """Register all eight gold models as views and return their row counts."""
-    models = _m(spark, raw_dir).gold()
+def build_star_schema(spark, raw_dir, work_dir: str | None = None) -> DataFrame:
+    """Store silver and gold in one run, register the eight gold models as views and return their row counts."""
+    store = B.SilverStore(spark, work_dir or new_work_dir(spark, "gold"))
+    B.run_silver(spark, parquet_folder(spark, raw_dir), store, with_gold=True)
+    models = {name: store.gold(name) for name in G.GOLD_MODELS}
     G.register_views(models)
     return G.model_row_counts(models)
 
@@ -347,23 +352,31 @@ def read_changes(spark, raw_dir, since=READ_SINCE, until=READ_UNTIL) -> DataFram
 
 def run_silver(spark, raw_dir, work_dir: str | None = None) -> DataFrame:
     """First silver run over every raw row into an empty silver store; row count per table."""
-    from emporium.plans.batch import SilverStore, run_silver as run, silver_row_counts
-    from emporium.session import new_work_dir
-    from emporium.sources.raw import parquet_folder
+    store = B.SilverStore(spark, work_dir or new_work_dir(spark, "silver"))
+    B.run_silver(spark, parquet_folder(spark, raw_dir), store)
+    return B.silver_row_counts(spark, store)
 
-    store = SilverStore(spark, work_dir or new_work_dir(spark, "silver"))
-    run(spark, parquet_folder(spark, raw_dir), store)
-    return silver_row_counts(spark, store)
+
+def incremental_silver_batch(spark, raw_dir, work_dir: str | None = None, split_at=ORDER_SPLIT_AT) -> DataFrame:
+    """Two silver runs split at a load time; per table the keys that the second one inserted, updated and left alone."""
+    store = B.SilverStore(spark, work_dir or new_work_dir(spark, "silver"))
+    raw = parquet_folder(spark, raw_dir)
+    B.run_silver(spark, raw, store, until=split_at - _dt.timedelta(microseconds=1))
+    return B.merge_report(store, B.run_silver(spark, raw, store)["run_id"])
+
+
+def rejected_rows(spark, raw_dir, work_dir: str | None = None) -> DataFrame:
+    """Quarantine table of every raw row that the silver models reject, with its reason and original text."""
+    path = work_dir or new_work_dir(spark, "rejected")
+    rows = Q.rejected_rows(parquet_folder(spark, raw_dir))
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def dq_audit_log(spark, raw_dir, work_dir: str | None = None) -> DataFrame:
     """The twelve ledger rows a first silver run over all raw rows appends."""
-    from emporium.plans.batch import SilverStore, run_silver as run
-    from emporium.session import new_work_dir
-    from emporium.sources.raw import parquet_folder
-
-    store = SilverStore(spark, work_dir or new_work_dir(spark, "silver"))
-    run(spark, parquet_folder(spark, raw_dir), store)
+    store = B.SilverStore(spark, work_dir or new_work_dir(spark, "silver"))
+    B.run_silver(spark, parquet_folder(spark, raw_dir), store)
     return store.audit_log()
 
 

@@ -1,17 +1,20 @@
 """Upserts of a deduplicated source into a current snapshot (no deletes).
 
-Parquet has no MERGE, so an upsert is expressed as joins over the two
-snapshots; the result is written as a new snapshot by the caller.  Both
-sides shuffle on the key once.
+Parquet has no MERGE, so an upsert is expressed as joins.  Its result can be
+written as a new snapshot, or only the changed rows are written and readers
+merge them onto the last snapshot.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emporium.operators.dedup import latest_per_key
+
 
 def _names(cols) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
@@ -59,3 +62,33 @@ def upsert_columns(target: DataFrame | None, source: DataFrame, keys: Sequence[s
         else:
             out.append(F.when(F.col("__in_tgt"), F.col(c)).otherwise(F.col(f"__src_{c}")).alias(c))
     return joined.select(*out)
+
+
+def rows_to_store(target: DataFrame, source: DataFrame, keys: Sequence[str] | str, update: Sequence[str]) -> DataFrame:
+    """The rows of ``source`` as ``upsert_columns`` would leave them, without the rows it would not touch.
+
+    A row whose key is stored keeps all stored columns but ``update``.  Only stored rows with a key in
+    ``source`` take part, so a small source never shuffles the whole target.
+    """
+    keys = _names(keys)
+    kept = [c for c in source.columns if c not in keys and c not in update]
+    stored = target.join(source.select(*keys), keys, "left_semi").select(
+        *keys, F.struct(*kept).alias("__stored"))
+    return source.join(stored, keys, "left").select(*[
+        F.when(F.col("__stored").isNotNull(), F.col("__stored")[c]).otherwise(F.col(c)).alias(c) if c in kept else F.col(c)
+        for c in source.columns])
+
+
+def newest_rows(snapshot: DataFrame, changes: Sequence[DataFrame], keys: Sequence[str] | str) -> DataFrame:
+    """A table from its last full snapshot and the changed rows written since, oldest first.
+
+    The changes are reduced to the newest row per key first; the snapshot is only filtered by their keys.
+    """
+    keys = _names(keys)
+    if not changes:
+        return snapshot
+    columns = snapshot.columns
+    numbered = [df.select(*columns).withColumn("__change", F.lit(i)) for i, df in enumerate(changes)]
+    newest = numbered[0].drop("__change") if len(changes) == 1 else latest_per_key(
+        reduce(DataFrame.union, numbered), keys, ["__change"], [c for c in columns if c not in keys]).select(*columns)
+    return upsert(snapshot, newest, keys)

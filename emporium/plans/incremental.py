@@ -6,13 +6,13 @@ latest load stands; a geolocation zip keeps the centroid of its latest load;
 an order keeps the columns of its first load's winner and takes status and
 delivery time from its latest load's winner.  These folds are plain
 aggregations (``max`` over structs led by the load date), so a history of
-any length is processed in one distributed pass, and two partial folds
-merge by the same rule, whatever order they arrive in.
+any length is processed in one distributed pass.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,15 +30,23 @@ def load_day(c="loaded_at"):
     return F.datediff(F.to_date(F.col(c)), F.lit("1970-01-01").cast("date"))
 
 
-def order_fold(raw_orders: DataFrame) -> DataFrame:
-    """Per order: the first and the latest load's winner, with their load days.
+def _numbered(prepare: Callable[..., DataFrame], raw: DataFrame, load: str | None) -> DataFrame:
+    if load is None:
+        return prepare(raw).withColumn("day", load_day())
+    return prepare(raw, keep=(load,)).withColumnRenamed(load, "day")
+
+
+def order_fold(raw_orders: DataFrame, load: str | None = None) -> DataFrame:
+    """Per order: the first and the latest load's winner, with their load numbers (``day``).
+
+    ``load`` is the column that numbers the loads; by default each calendar date is one.
 
     Returns ``order_id``, ``first`` (struct: ``day`` and the winner's silver
     columns) and ``last`` (same shape).  Within one load the winner follows
     the silver ordering (latest purchase, then latest load time, then the
     greatest payload).
     """
-    prepared = S.prepare_orders(raw_orders).withColumn("day", load_day())
+    prepared = _numbered(S.prepare_orders, raw_orders, load)
     payload = [c for c in S.payload_columns("orders") if c != "order_id"]
     ordering = ["order_purchase_timestamp", "loaded_at"] + payload
     inner = [F.col(c).alias(f"__o{i}") for i, c in enumerate(ordering)] + [F.col(c) for c in payload]
@@ -54,19 +62,6 @@ def order_fold(raw_orders: DataFrame) -> DataFrame:
     )
 
 
-def merge_order_folds(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Combine two order folds (e.g. stored state and a new batch) by the same rule."""
-    both = a.unionByName(b)
-
-    def earliest(c):
-        return F.max(F.struct((-F.col(c)["day"]).alias("__k"), F.col(c).alias("v")))["v"]
-
-    def latest(c):
-        return F.max(F.struct(F.col(c)["day"].alias("__k"), F.col(c).alias("v")))["v"]
-
-    return both.groupBy("order_id").agg(earliest("first").alias("first"), latest("last").alias("last"))
-
-
 def orders_from_fold(fold: DataFrame, now=None, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Current order rows: static columns from the first load, status and delivery from the latest."""
     static = {c: F.col("first")[c] for c in ORDER_STATIC_COLUMNS}
@@ -85,9 +80,9 @@ def orders_by_load(raw_orders: DataFrame, now=None) -> DataFrame:
     return orders_from_fold(order_fold(raw_orders), now)
 
 
-def geolocation_by_load(raw_geolocation: DataFrame, now) -> DataFrame:
-    """Silver geolocation after one run per load date: each zip keeps its latest load's centroid."""
-    prepared = S.prepare_geolocation(raw_geolocation).withColumn("day", load_day())
+def geolocation_by_load(raw_geolocation: DataFrame, now, load: str | None = None) -> DataFrame:
+    """Silver geolocation after one run per load: each zip keeps its latest load's centroid."""
+    prepared = _numbered(S.prepare_geolocation, raw_geolocation, load)
     per_load = S.winners_geolocation(prepared, by=["day"])
     latest = per_load.groupBy("zip_code_prefix").agg(
         F.max(F.struct("day", "latitude", "longitude", "city", "state")).alias("__w"))

@@ -65,7 +65,7 @@ def _publish(winners: DataFrame, table: str, current: DataFrame | None, now) ->
 
 # ------------------------------------------------------------ geolocation
 
-def prepare_geolocation(raw: DataFrame) -> DataFrame:
+def prepare_geolocation(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """In-bounds points with a zip: trimmed zip, parsed coordinates, cleaned city and state."""
     pts = raw.filter(F.col("geolocation_zip_code_prefix").isNotNull()).select(
         normalize_zip("geolocation_zip_code_prefix").alias("zip_code_prefix"),
@@ -73,7 +73,7 @@ def prepare_geolocation(raw: DataFrame) -> DataFrame:
         try_double("geolocation_lng").alias("longitude"),
         clean_text("geolocation_city").alias("city"),
         normalize_label("geolocation_state").alias("state"),
-        "loaded_at",
+        "loaded_at", *keep,
     )
     return pts.filter(within_bounds("latitude", "longitude"))
 
@@ -198,7 +198,7 @@ _ORDER_TIMES = (
 )
 
 
-def parse_orders(raw: DataFrame) -> DataFrame:
+def parse_orders(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Normalised ids and status and parsed times of every raw order row (no gates)."""
     return raw.select(
         normalize_id("order_id").alias("order_id"),
@@ -207,7 +207,7 @@ def parse_orders(raw: DataFrame) -> DataFrame:
         *[try_timestamp(c).alias(c) for c in _ORDER_TIMES],
         F.col("order_delivered_customer_date").isNull().alias("__raw_delivery_null"),
         F.col("order_id").isNull().alias("__raw_id_null"),
-        "loaded_at",
+        "loaded_at", *keep,
     )
 
 
@@ -216,8 +216,8 @@ def chronology_gate(delivered: Column, purchased: Column, raw_delivered_null: Co
     return F.coalesce(delivered >= purchased, F.lit(False)) | raw_delivered_null
 
 
-def prepare_orders(raw: DataFrame) -> DataFrame:
-    parsed = parse_orders(raw)
+def prepare_orders(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    parsed = parse_orders(raw, keep)
     kept = parsed.filter(~F.col("__raw_id_null")).filter(
         chronology_gate(F.col("order_delivered_customer_date"), F.col("order_purchase_timestamp"),
                         F.col("__raw_delivery_null")))

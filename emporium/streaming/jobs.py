@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporium.functions import normalize_id, try_timestamp
-from emporium.operators import upsert, upsert_columns, union_all
+from emporium.operators import union_all, upsert
+from emporium.operators.merge import rows_to_store
 from emporium.plans import incremental as I
 from emporium.plans import quality as Q
 from emporium.plans import silver as S
-from emporium.plans.batch import SILVER_TABLES, SilverStore
+from emporium.plans.batch import COMPACT_AFTER, SilverStore
 from emporium.session import utc_now
 from emporium.sources.bronze import MARKER_SCHEMA, BronzeStore
-from emporium.sources.contracts import FEED_BY_TABLE, SILVER_SCHEMAS, FeedContract
+from emporium.sources.contracts import FEED_BY_TABLE, FeedContract
 from emporium.sources.csv_feeds import read_header, read_raw_csv
 from emporium.sources.snapshots import SnapshotTable
 
@@ -269,29 +270,20 @@ def apply_loads(spark: SparkSession, bronze: BronzeStore, store: SilverStore, ba
     raw = bronze.reader(todo)
     known = [b for b in bronze.committed_batches() if b <= todo[-1]]
     translation = bronze.reader(known)("raw_translation")
-    current = None if latest is None else {t: store.table(t) for t in SILVER_TABLES}
-    cur = current or {}
-    tables = {
-        "customers": S.silver_customers(raw("raw_customers"), cur.get("customers"), now),
-        "sellers": S.silver_sellers(raw("raw_sellers"), cur.get("sellers"), now),
-        "products": S.silver_products(raw("raw_products"), translation, cur.get("products"), now),
-        "order_items": S.silver_order_items(raw("raw_order_items"), cur.get("order_items"), now),
-        "payments": S.silver_payments(raw("raw_payments"), cur.get("payments"), now),
-        "reviews": S.silver_reviews(raw("raw_reviews"), cur.get("reviews"), now),
-    }
-    geo = S.enforce_widths(I.geolocation_by_load(raw("raw_geolocation"), now), "geolocation")
-    tables["geolocation"] = upsert(cur.get("geolocation"), geo, ["zip_code_prefix"])
-    fold_orders = S.enforce_widths(I.orders_from_fold(I.order_fold(raw("raw_orders")), now), "orders")
-    tables["orders"] = upsert_columns(cur.get("orders"), fold_orders, ["order_id"], S.ORDER_UPDATE_COLUMNS,
-                                      stamp="processed_at", now=F.lit(now).cast("timestamp_ntz"))
-    paths = {}
-    for name in SILVER_TABLES:
-        paths[name] = store.snapshot_path(name, run_id)
-        tables[name].write.mode("overwrite").parquet(paths[name])
-    written = {t: spark.read.schema(SILVER_SCHEMAS[t]).parquet(p) for t, p in paths.items()}
-    orphans = Q.dq_orphan_items(written["order_items"], written["products"])
-    per_load = Q.dq_rule_counts_by(lambda t: bronze.read(t, todo), "batch_id")
-    ledger = Q.dq_audit_rows_by(per_load, orphans, "batch_id", now)
+
+    def numbered(table: str) -> DataFrame:
+        return bronze.read(table, todo)
+
+    tables = S.build_silver(raw, now, translation=translation)
+    tables["geolocation"] = S.enforce_widths(I.geolocation_by_load(numbered("raw_geolocation"), now, "batch_id"), "geolocation")
+    tables["orders"] = S.enforce_widths(I.orders_from_fold(I.order_fold(numbered("raw_orders"), "batch_id"), now), "orders")
+    if latest is not None:
+        tables["orders"] = rows_to_store(store.table("orders", latest), tables["orders"], ["order_id"],
+                                         (*S.ORDER_UPDATE_COLUMNS, "processed_at"))
+    paths = store.write_tables(tables, latest, run_id, COMPACT_AFTER)
+    orphans = Q.dq_orphan_items(store.merged("order_items", paths["order_items"]), store.merged("products", paths["products"]))
+    per_load = Q.dq_rule_counts_by(numbered, "batch_id")
+    ledger = Q.dq_audit_rows_by(per_load, orphans, "batch_id", todo, run_id, now)
     ledger.write.mode("overwrite").parquet(os.path.join(store.root, "audit_log", f"run_id={run_id}"))
     store.commit(run_id, max(load_times[b] for b in todo), paths, now)
     return {"run_id": run_id, "batches": todo}
