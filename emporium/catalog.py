@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from emporium.plans import analytics as A
 from emporium.plans import batch as B
+from emporium.plans import complaints
+from emporium.plans import deliveries as D
 from emporium.plans import gold as G
 from emporium.plans import quality as Q
 from emporium.plans.model import Marketplace
@@ -133,7 +135,7 @@ def build_star_schema(spark, raw_dir, work_dir: str | None = None) -> DataFrame:
 
 def late_rate(spark, raw_dir) -> DataFrame:
     """Items, revenue and late share per product category and purchase month."""
-    return A.late_rate(_m(spark, raw_dir).item_facts)
+    return A.late_rate(_m(spark, raw_dir).item_columns("category_name_english", "purchase_date_key", "price", "is_late"))
 
 
 def fulfillment_funnel(spark, raw_dir) -> DataFrame:
@@ -227,7 +229,8 @@ def route_delivery_performance(spark, raw_dir) -> DataFrame:
 
 def top_categories_by_state(spark, raw_dir) -> DataFrame:
     """The three highest-revenue categories per customer state."""
-    return A.top_categories_by_state(_m(spark, raw_dir).item_facts)
+    return A.top_categories_by_state(_m(spark, raw_dir).item_columns(
+        "customer_present", "customer_state", "category_name_english", "price"))
 
 
 def category_pairs(spark, raw_dir) -> DataFrame:
@@ -268,7 +271,7 @@ def approx_distinct_customers(spark, raw_dir) -> DataFrame:
 
 def approx_delivery_quantiles(spark, raw_dir) -> DataFrame:
     """Approximate median, 90th and 99th percentile of delivery days per category."""
-    return A.approx_delivery_quantiles(_m(spark, raw_dir).item_facts)
+    return A.approx_delivery_quantiles(_m(spark, raw_dir).item_columns("category_name_english", "delivery_days_actual"))
 
 
 def translation_coverage(spark, raw_dir) -> DataFrame:
@@ -414,7 +417,7 @@ def review_text_score(spark, raw_dir) -> DataFrame:
 
 def seller_late_trend(spark, raw_dir) -> DataFrame:
     """Items and late share per seller and purchase month."""
-    return A.seller_late_trend(_m(spark, raw_dir).item_facts)
+    return A.seller_late_trend(_m(spark, raw_dir).item_columns("seller_present", "seller_id", "purchase_date_key", "is_late"))
 
 
 def freight_share_by_category(spark, raw_dir) -> DataFrame:
@@ -425,4 +428,29 @@ def freight_share_by_category(spark, raw_dir) -> DataFrame:
 def seller_review_trend(spark, raw_dir) -> DataFrame:
     """Scored reviews, mean score and share of 1-2 scores per seller and purchase month."""
     m = _m(spark, raw_dir)
-    return A.seller_review_trend(m.item_facts, m.reviews)
+    return A.seller_review_trend(m.item_columns("seller_present", "seller_id", "order_id", "purchase_date_key"), m.reviews)
+
+
+# --------------------------------------------------- work lists and promises
+
+def overdue_orders(spark, raw_dir, as_of=A.DEFAULT_AS_OF) -> DataFrame:
+    """Open orders past their promised date: where each is stuck, for how long, and its value."""
+    m = _m(spark, raw_dir)
+    return D.overdue_orders(m.orders, m.order_items, as_of)
+
+
+def handover_delays(spark, raw_dir) -> DataFrame:
+    """Per seller: items handed to the carrier after their shipping limit, and items delivered late."""
+    m = _m(spark, raw_dir)
+    return D.handover_delays(m.raw("raw_order_items"), m.orders)
+
+
+def delivery_promise(spark, raw_dir) -> DataFrame:
+    """For each order since May 2018, the days within which nine in ten such orders arrive."""
+    m = _m(spark, raw_dir)
+    return D.delivery_promise(m.orders, m.item_columns("order_id", *sorted(G.LOCATION_COLUMNS)))
+
+
+def complaint_terms(spark, raw_dir) -> DataFrame:
+    """Words and word pairs by how typical they are of negative reviews."""
+    return complaints.complaint_terms(_m(spark, raw_dir).raw("raw_reviews"))

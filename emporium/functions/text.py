@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,3 +51,17 @@ def clean_text(c, allowed_accents: str = CLEAN_TEXT_ACCENTS) -> Column:
     while the composed letter is kept.
     """
     return F.trim(F.upper(F.regexp_replace(_col(c), clean_text_pattern(allowed_accents), "")))
+
+
+@cache
+def _accented_letters() -> tuple[str, str]:
+    """All lower-case letters that Unicode composes of a letter and marks, and those letters."""
+    pairs = [(chr(i), unicodedata.normalize("NFD", chr(i))) for i in range(0xC0, 0x2000)]
+    found = [(c, parts[0]) for c, parts in pairs if c == c.lower() and len(parts) > 1 and unicodedata.category(parts[0])[0] == "L"
+             and all(unicodedata.category(mark) == "Mn" for mark in parts[1:])]
+    return "".join(c for c, _ in found), "".join(base for _, base in found)
+
+
+def plain_letters(c) -> Column:
+    """Text in lower case without accents, whether they are part of a letter or follow it as a mark."""
+    return F.regexp_replace(F.translate(F.lower(_col(c)), *_accented_letters()), r"\p{Mn}+", "")

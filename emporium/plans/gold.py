@@ -11,8 +11,9 @@ AQE splitting partitions of hot sellers or products.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions import (
@@ -112,77 +113,90 @@ FACT_ORDER_ITEM_COLUMNS = (
 )
 
 
+# Columns of the item facts that need more than items and orders, by what they need.
+LOCATION_COLUMNS = {"customer_geo_known", "seller_geo_known", "avg_distance_km"}
+CUSTOMER_COLUMNS = {"customer_key", "customer_unique_id", "customer_state", "customer_present"}
+SELLER_COLUMNS = {"seller_key", "seller_state", "seller_present"}
+PRODUCT_COLUMNS = {"product_key", "category_name_english"}
+
+
+def _located(people: DataFrame, geolocation: DataFrame | None, side: str, **columns: str) -> DataFrame:
+    """Customers or sellers under prefixed names, with the centroid of their zip if ``geolocation`` is given."""
+    own = people.select(F.col("zip_code_prefix").alias(f"__{side}_zip"), *[F.col(c).alias(name) for name, c in columns.items()])
+    if geolocation is None:
+        return own.drop(f"__{side}_zip")
+    geo = geolocation.select(F.col("zip_code_prefix").alias("__zip"), F.col("latitude").alias(f"__{side}_lat"),
+                             F.col("longitude").alias(f"__{side}_lng"))
+    return own.join(geo, F.col(f"__{side}_zip") == F.col("__zip"), "left").drop("__zip", f"__{side}_zip")
+
+
 def order_item_facts(items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame,
-                     products: DataFrame, geolocation: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The item fact plus the descriptive columns analytics group by.
+                     products: DataFrame, geolocation: DataFrame, as_of=DEFAULT_AS_OF,
+                     columns: Collection[str] | None = None) -> DataFrame:
+    """The item fact plus the descriptive columns analytics group by, or only the ``columns`` asked for.
 
-    Besides the fact columns it carries the customer's ids and state, the
+    Besides the fact columns there are the customer's ids and state, the
     seller's state, the product category ('UNASSIGNED' when the product is
     absent), whether customer and seller are present, and whether their zip
-    has a centroid.  Queries select what they need and Catalyst prunes the
-    rest, dropping joins whose columns go unused.
+    has a centroid.  Spark cannot know that these left joins never repeat a row,
+    so it keeps them even if unused; only tables that ``columns`` need are joined.
     """
-    geo = geolocation.select(F.col("zip_code_prefix").alias("__zip"), "latitude", "longitude")
-    cust = (
-        customers.select(F.col("customer_id").alias("__cust_id"), F.col("zip_code_prefix").alias("__czip"),
-                         F.col("customer_unique_id"), F.col("state").alias("customer_state"))
-        .join(geo, F.col("__czip") == F.col("__zip"), "left")
-        .select("__cust_id", "customer_unique_id", "customer_state",
-                F.col("latitude").isNotNull().alias("customer_geo_known"),
-                F.coalesce("latitude", F.lit(0.0)).alias("__clat"),
-                F.coalesce("longitude", F.lit(0.0)).alias("__clng"))
-    )
-    sell = (
-        sellers.select(F.col("seller_id").alias("__sell_id"), F.col("zip_code_prefix").alias("__szip"),
-                       F.col("state").alias("seller_state"))
-        .join(geo, F.col("__szip") == F.col("__zip"), "left")
-        .select("__sell_id", "seller_state",
-                F.col("latitude").isNotNull().alias("seller_geo_known"),
-                F.coalesce("latitude", F.lit(0.0)).alias("__slat"),
-                F.coalesce("longitude", F.lit(0.0)).alias("__slng"))
-    )
-    prod = products.select(F.col("product_id").alias("__prod_id"), F.col("category_name_english").alias("__category"))
+    def needs(group: set[str]) -> bool:
+        return columns is None or not group.isdisjoint(columns)
+
+    geo = geolocation if needs(LOCATION_COLUMNS) else None
+    fact = items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
+    if needs(PRODUCT_COLUMNS):
+        prod = products.select(F.col("product_id").alias("__prod_id"), F.col("category_name_english").alias("__category"))
+        fact = fact.join(prod, F.col("product_id") == F.col("__prod_id"), "left")
+    if needs(SELLER_COLUMNS | LOCATION_COLUMNS):
+        sell = _located(sellers, geo, "sell", __sell_id="seller_id", seller_state="state")
+        fact = fact.join(sell, F.col("seller_id") == F.col("__sell_id"), "left")
     ords = orders.filter(F.col("is_chronologically_valid")).select(
         F.col("order_id").alias("__order_id"), "customer_id", "order_status",
         "order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
         "order_delivered_customer_date", "order_estimated_delivery_date",
     )
-    ords = ords.join(cust, F.col("customer_id") == F.col("__cust_id"), "left")
-    lines = items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
-    lines = lines.join(prod, F.col("product_id") == F.col("__prod_id"), "left")
-    lines = lines.join(sell, F.col("seller_id") == F.col("__sell_id"), "left")
-    fact = lines.join(ords, F.col("order_id") == F.col("__order_id"), "inner")
+    if needs(CUSTOMER_COLUMNS | LOCATION_COLUMNS):
+        cust = _located(customers, geo, "cust", __cust_id="customer_id", customer_unique_id="customer_unique_id",
+                        customer_state="state")
+        ords = ords.join(cust, F.col("customer_id") == F.col("__cust_id"), "left")
+    fact = fact.join(ords, F.col("order_id") == F.col("__order_id"), "inner")
     purchase = F.col("order_purchase_timestamp")
     delivered = F.col("order_delivered_customer_date")
     estimated = F.col("order_estimated_delivery_date")
     customer_present = F.col("__cust_id").isNotNull()
     seller_present = F.col("__sell_id").isNotNull()
-    return fact.select(
-        composite_key("order_id", "order_item_id").alias("order_item_key"),
-        "order_id", "order_item_id",
-        F.when(customer_present, surrogate_key("customer_id")).otherwise(F.lit(UNKNOWN_KEY)).alias("customer_key"),
-        F.when(seller_present, surrogate_key("seller_id")).otherwise(F.lit(UNKNOWN_KEY)).alias("seller_key"),
-        F.when(F.col("__prod_id").isNotNull(), surrogate_key("product_id")).otherwise(F.lit(UNKNOWN_KEY))
-        .alias("product_key"),
-        date_key(purchase).alias("purchase_date_key"),
-        date_key("order_approved_at").alias("approved_date_key"),
-        date_key("order_delivered_carrier_date").alias("delivered_carrier_date_key"),
-        date_key(estimated).alias("estimated_delivery_date_key"),
-        date_key(delivered).alias("delivered_date_key"),
-        "price", "freight_value",
-        days_between(purchase, delivered).alias("delivery_days_actual"),
-        days_between(purchase, estimated).alias("delivery_days_estimated"),
-        late_flag("order_status", delivered, estimated, as_of).alias("is_late"),
-        F.coalesce(haversine_km("__slat", "__slng", "__clat", "__clng"), F.lit(0.0)).alias("avg_distance_km"),
+
+    def place(side: str) -> list[Column]:
+        """Coordinates of a present customer or seller; an unknown zip lies at (0, 0)."""
+        present = F.col(f"__{side}_id").isNotNull()
+        return [F.when(present, F.coalesce(f"__{side}_{c}", F.lit(0.0))) for c in ("lat", "lng")]
+
+    known = {
+        "order_item_key": composite_key("order_id", "order_item_id"),
+        "order_id": F.col("order_id"), "order_item_id": F.col("order_item_id"),
+        "customer_key": F.when(customer_present, surrogate_key("customer_id")).otherwise(F.lit(UNKNOWN_KEY)),
+        "seller_key": F.when(seller_present, surrogate_key("seller_id")).otherwise(F.lit(UNKNOWN_KEY)),
+        "product_key": F.when(F.col("__prod_id").isNotNull(), surrogate_key("product_id")).otherwise(F.lit(UNKNOWN_KEY)),
+        "purchase_date_key": date_key(purchase),
+        "approved_date_key": date_key("order_approved_at"),
+        "delivered_carrier_date_key": date_key("order_delivered_carrier_date"),
+        "estimated_delivery_date_key": date_key(estimated),
+        "delivered_date_key": date_key(delivered),
+        "price": F.col("price"), "freight_value": F.col("freight_value"),
+        "delivery_days_actual": days_between(purchase, delivered),
+        "delivery_days_estimated": days_between(purchase, estimated),
+        "is_late": late_flag("order_status", delivered, estimated, as_of),
+        "avg_distance_km": F.coalesce(haversine_km(*place("sell"), *place("cust")), F.lit(0.0)),
         # descriptive columns for analytics
-        "product_id", "seller_id", "customer_id", "order_status",
-        purchase.alias("order_purchase_timestamp"),
-        "customer_unique_id", "customer_state", "seller_state",
-        customer_present.alias("customer_present"), seller_present.alias("seller_present"),
-        F.coalesce("customer_geo_known", F.lit(False)).alias("customer_geo_known"),
-        F.coalesce("seller_geo_known", F.lit(False)).alias("seller_geo_known"),
-        F.coalesce("__category", F.lit(UNASSIGNED)).alias("category_name_english"),
-    )
+        **{c: F.col(c) for c in ("product_id", "seller_id", "customer_id", "order_status", "order_purchase_timestamp",
+                                 "customer_unique_id", "customer_state", "seller_state")},
+        "customer_present": customer_present, "seller_present": seller_present,
+        "customer_geo_known": F.col("__cust_lat").isNotNull(), "seller_geo_known": F.col("__sell_lat").isNotNull(),
+        "category_name_english": F.coalesce("__category", F.lit(UNASSIGNED)),
+    }
+    return fact.select(*[known[c].alias(c) for c in (known if columns is None else columns)])
 
 
 def fact_order_items(items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame,

@@ -125,6 +125,11 @@ class Marketplace:
         return G.order_item_facts(self.order_items, self.orders, self.customers, self.sellers, self.products,
                                   self.geolocation, self.as_of)
 
+    def item_columns(self, *columns: str) -> DataFrame:
+        """Only some columns of the item fact, from only the tables they need."""
+        return G.order_item_facts(self.order_items, self.orders, self.customers, self.sellers, self.products,
+                                  self.geolocation, self.as_of, columns)
+
     @cached_property
     def fact_order_items(self) -> DataFrame:
         return self.item_facts.select(*G.FACT_ORDER_ITEM_COLUMNS)

@@ -107,7 +107,7 @@ def late_delivery_model(orders: DataFrame, item_facts: DataFrame, seed: int = 7)
 
 # ------------------------------------------------------- review messages
 
-def review_text_examples(raw_reviews: DataFrame) -> DataFrame:
+def review_text_examples(raw_reviews: DataFrame, with_score: bool = False) -> DataFrame:
     """Silver reviews with a message on their winning raw row and a score of 1 to 5."""
     prepared = S.prepare_reviews(raw_reviews, keep_message=True)
     winners = S.winners_reviews(prepared, extra=["__message"])
@@ -116,6 +116,7 @@ def review_text_examples(raw_reviews: DataFrame) -> DataFrame:
         "review_id", "order_id",
         F.col("__message").alias("message"),
         (F.col("review_score") <= 2).cast("double").alias("label"),
+        *(["review_score"] if with_score else []),
     )
 
 

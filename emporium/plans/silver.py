@@ -16,6 +16,8 @@ query instead of returning rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -240,7 +242,7 @@ def silver_orders(changes: DataFrame, current: DataFrame | None, now,
 
 # ------------------------------------------------------------ order items
 
-def prepare_order_items(raw: DataFrame) -> DataFrame:
+def prepare_order_items(raw: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
     items = raw.filter(F.col("order_id").isNotNull() & F.col("order_item_id").isNotNull()).select(
         normalize_id("order_id").alias("order_id"),
         try_int("order_item_id").alias("order_item_id"),
@@ -248,14 +250,14 @@ def prepare_order_items(raw: DataFrame) -> DataFrame:
         normalize_id("seller_id").alias("seller_id"),
         clamp_negative(try_money("price")).alias("price"),
         clamp_negative(try_money("freight_value")).alias("freight_value"),
-        "loaded_at",
+        "loaded_at", *extra,
     )
     return items.filter(F.col("order_item_id").isNotNull())
 
 
-def winners_order_items(prepared: DataFrame, by: list[str] | None = None) -> DataFrame:
+def winners_order_items(prepared: DataFrame, by: list[str] | None = None, extra: list[str] | None = None) -> DataFrame:
     return silver_dedup(prepared, ["order_id", "order_item_id"] + (by or []), ["loaded_at"],
-                        payload_columns("order_items"))
+                        payload_columns("order_items") + (extra or []))
 
 
 def silver_order_items(changes: DataFrame, current: DataFrame | None, now) -> DataFrame:
