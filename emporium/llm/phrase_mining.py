@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.stored import settle
-from emporium.llm.words import mix, run_hashes, slices, words_of
+from emporium.llm.words import Words, mix, run_hashes, slices, words_of
 from emporium.session import shared_dir
 
 BITS = 1 << 23  # of the table; with fewer than ten for each frequent phrase, needless counts take more time
@@ -64,13 +64,19 @@ def _count(batch: pa.RecordBatch, longest: int, reached: np.ndarray, earlier: np
     word = coded.indices.to_numpy().astype(np.int64)
     seeds = np.array([hash_of(name) for name in langs.dictionary.to_pylist()], np.uint64)
     piece = np.cumsum(words.data == 10)[words.starts] + words.doc
-    hashes = words.hashes()
+    # each different word is hashed once
+    ends = np.frombuffer(coded.dictionary.buffers()[1], np.int32)[:len(coded.dictionary) + 1].astype(np.int64)
+    letters = np.frombuffer(coded.dictionary.buffers()[2], np.uint8)[:ends[-1]]
+    hashes = Words(letters, ends, ends[:-1], ends[1:], ends).hashes()[word]
 
     def found(at: np.ndarray, size: int, bits: np.ndarray) -> pa.RecordBatch:
         """Number of each phrase of ``size`` words that starts at one of the words ``at``."""
-        same = lang[at]
-        for i in range(size):
-            _, first, same, n = np.unique(same * len(coded.dictionary) + word[at + i], return_index=True, return_inverse=True, return_counts=True)
+        same = lang[at] * len(coded.dictionary) + word[at]
+        for i in range(1, size):
+            if i > 1:  # small numbers again, so that the next word's fits in
+                same = np.unique(same, return_inverse=True)[1]
+            same = same * len(coded.dictionary) + word[at + i]
+        _, first, n = np.unique(same, return_index=True, return_counts=True)
         first = at[first]
         texts = [coded.dictionary.take(pa.array(word[first + i])) for i in range(size)]
         phrases = pc.binary_join_element_wise(*texts, " ") if size > 1 else texts[0]
