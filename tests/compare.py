@@ -10,6 +10,8 @@ import os
 import duckdb
 import pandas as pd
 
+from emporium.plans.model import Marketplace
+
 RAW_TABLES = ("raw_geolocation", "raw_customers", "raw_sellers", "raw_translation", "raw_products",
               "raw_orders", "raw_order_items", "raw_payments", "raw_reviews")
 
@@ -27,6 +29,13 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def duck_with_items(spark, folder: str) -> duckdb.DuckDBPyConnection:
+    """As ``duck_for``, with the library's own silver order items, which hand-made rows test."""
+    con = duck_for(folder)
+    con.register("silver_order_items", Marketplace(spark, folder).order_items.toArrow())
+    return con
+
+
 def _norm(v, digits: int):
     if v is None:
         return None

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from compare import compare, duck_for
+from compare import compare, duck_with_items
 from emporium import catalog
 from emporium.plans.model import Marketplace
 from emporium.plans.reference import reference_sql
@@ -98,7 +98,7 @@ SELECT source_table, target_table, violating_key, count(*) AS orphan_count FROM
 
 def test_referential_log(spark, folder):
     sql = reference_sql("run_silver").split("\nSELECT 'geolocation'")[0] + REFERENTIAL_SQL
-    compare(catalog.dq_referential_log(spark, folder), duck_for(folder), sql, drop=("logged_at",))
+    compare(catalog.dq_referential_log(spark, folder), duck_with_items(spark, folder), sql, drop=("logged_at",))
 
 
 INCREMENTAL_GEO_SQL = """
@@ -116,4 +116,4 @@ QUALIFY row_number() OVER (PARTITION BY zip_code_prefix ORDER BY d DESC) = 1
 
 def test_incremental_geolocation(spark, folder):
     sql = reference_sql("run_silver").split("\nSELECT 'geolocation'")[0] + INCREMENTAL_GEO_SQL
-    compare(catalog.incremental_silver_geolocation(spark, folder), duck_for(folder), sql, drop=("processed_at",))
+    compare(catalog.incremental_silver_geolocation(spark, folder), duck_with_items(spark, folder), sql, drop=("processed_at",))
