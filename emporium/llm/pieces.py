@@ -17,7 +17,7 @@ SPACE = "▁"
 MODEL_NAME = "piece_bpe_32k.model"
 _UNITS = re.compile(f"{SPACE}*[^{SPACE}\\n]+|{SPACE}+|\\n")
 # Units up to this length are solved once per worker, as long as the table has room.
-CACHED_LENGTH, CACHED_UNITS = 48, 600_000
+CACHED_LENGTH, CACHED_UNITS = 48, 300_000
 
 
 def default_model() -> str:

@@ -71,18 +71,18 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, size: float =
     """
     rates = settle(repetition_rates(docs, weights, size, source), "rates").select(
         F.col("source").alias("__source"), F.col("draws").alias("__draws"), F.col("cumulative").alias("__cumulative"))
-    numbered = docs.withColumn("__row", F.when(F.col(key).isNull(), F.monotonically_increasing_id()))
+    numbered = docs.withColumn("__unnamed", F.when(F.col(key).isNull(), F.monotonically_increasing_id()))
     rated = numbered.join(rates, F.col(source).eqNullSafe(F.col("__source")))
 
     def uniform(i: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key), F.col("__row"), i), 11)
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key), F.col("__unnamed"), i), 11)
         return (bits.cast("double") + 0.5) / float(2**53)
 
     def draw(i: Column) -> Column:
         return F.size(F.filter("__cumulative", lambda c: c < uniform(i)))
 
     count = F.aggregate(F.sequence(F.lit(1), F.col("__draws")), F.lit(0), lambda total, i: total + draw(i))
-    place = F.xxhash64(F.lit(seed), F.lit("place"), F.col(key), F.col("__row"), F.col("__copy"))
+    place = F.xxhash64(F.lit(seed), F.lit("place"), F.col(key), F.col("__unnamed"), F.col("__copy"))
     return (
         rated.withColumn("__count", count)
         .where("__count > 0")

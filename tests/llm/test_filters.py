@@ -68,6 +68,12 @@ def test_rows_without_an_id_are_drawn_one_by_one(spark):
         assert 850 < drawn.count() < 1150 and 550 < drawn.select("own").distinct().count() < 720
 
 
+def test_mix_by_a_key_of_any_name(spark):
+    docs = spark.range(5000).select(F.col("id").alias("__row"), F.lit("s").alias("source"))
+    drawn = mix_sources(docs, key="__row")
+    assert drawn.columns == docs.columns and 4700 < drawn.count() < 5300 and 3000 < drawn.distinct().count() < 3320
+
+
 @pytest.mark.parametrize("kinds", [1, 3, 40])
 def test_labels_equal_a_plain_viterbi_pass(kinds):
     rng = np.random.default_rng(kinds)
