@@ -86,7 +86,9 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Se
 
     The base check fails a text with fewer than ``least_words`` words or with
     more than ``most_repeated`` of its words in repeated three-word windows.  A
-    null text counts as empty: all counts are 0 and the base check fails.  Only
+    null text counts as empty: all counts are 0 and the base check fails.
+    ``stop_words`` are in lower case and match in any case; texts in languages
+    that they do not cover need words of their own, or fail that rule.  Only
     ``key`` and ``text`` are read, so other columns cannot clash; repeated rows
     are judged one by one.
     """
@@ -104,7 +106,7 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Se
             _repeated_words(words).cast("long").alias("n_repeat_words"),
             F.size(line).cast("long").alias("n_lines"),
             F.regexp_count(whole, F.lit("!")).cast("long").alias("n_exclamations"),
-            F.size(F.filter(words, lambda w: w.isin(list(stop_words)))).cast("long").alias("n_stop_words"))))
+            F.size(F.filter(words, lambda w: F.lower(w).isin(list(stop_words)))).cast("long").alias("n_stop_words"))))
 
     def verdict(c: Column) -> Column:
         base_failed = (c["n_words"] < least_words) | (c["n_repeat_words"] > most_repeated * c["n_words"])

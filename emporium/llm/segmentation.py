@@ -30,6 +30,7 @@ SCHEMA = ("n_tokens long, ids array<int>, restored boolean, "
 
 
 WORST = -1e300
+LONG = 10_000  # characters from which a unit's tables are packed
 
 
 class Lattice(dict):
@@ -42,46 +43,54 @@ class Lattice(dict):
         for piece, (i, score) in vocabulary.pieces.items():
             self.automaton.add_word(piece, (len(piece), score, i))
         self.automaton.make_automaton()
-
-    def edges(self, unit: str) -> list[list[tuple[int, float, int]]]:
-        """For each end: start, score and id of the pieces that end there, longest first; id -1 for an unknown character."""
-        found: list[list[tuple[int, float, int]]] = [[] for _ in range(len(unit) + 1)]
-        for last, (length, score, i) in self.automaton.iter(unit):
-            found[last + 1].append((last + 1 - length, score, i))
-        if not self.vocabulary.single.issuperset(unit):
-            for end, character in enumerate(unit, 1):
-                if character not in self.vocabulary.single:
-                    found[end].append((end - 1, self.vocabulary.unknown_score, -1))
-        return found
-
-    @staticmethod
-    def forward(edges: list[list[tuple[int, float, int]]]) -> list[float]:
+        self.lengths = sorted({len(piece) for piece in vocabulary.pieces}, reverse=True)
+
+    def matches(self, unit: str) -> Iterator[tuple[int, tuple[int, float, int]]]:
+        """Last character, and length, score and id, of every piece in order of its end; id -1 for an unknown character."""
+        single, step = self.vocabulary.single, (1, self.vocabulary.unknown_score, -1)
+        if single.issuperset(unit):
+            return self.automaton.iter(unit)
+
+        def with_unknown() -> Iterator[tuple[int, tuple[int, float, int]]]:
+            done = 0
+            for last, piece in self.automaton.iter(unit):
+                yield from ((at, step) for at in range(done, last) if unit[at] not in single)
+                done = last
+                yield last, piece
+            yield from ((at, step) for at in range(done, len(unit)) if unit[at] not in single)
+
+        return with_unknown()
+
+    def ending(self, unit: str, end: int) -> Iterator[tuple[int, float, int]]:
+        """Start, score and id of the pieces that end at a character, longest first."""
+        for length in self.lengths:
+            if length <= end and (piece := self.vocabulary.pieces.get(unit[end - length:end])):
+                yield end - length, piece[1], piece[0]
+        if unit[end - 1] not in self.vocabulary.single:
+            yield end - 1, self.vocabulary.unknown_score, -1
+
+    def forward(self, unit: str) -> array:
         """Best score of reaching each character."""
-        best = [0.0]
-        for ending in edges[1:]:
-            best.append(max([best[start] + score for start, score, _ in ending], default=WORST))
+        best = array("d", [WORST]) * (len(unit) + 1)
+        best[0] = 0.0
+        for last, (length, score, _) in self.matches(unit):
+            if (total := best[last + 1 - length] + score) > best[last + 1]:
+                best[last + 1] = total
         return best
 
-    def ids(self, unit: str, path: Sequence[tuple[int, int]]) -> array:
-        out = array("i")
-        for start, i in path:
-            out.extend([i] if i >= 0 else self.vocabulary.fallback(unit[start]))
-        return out
-
     def __missing__(self, unit: str) -> tuple[bytes, float, float]:
         """The best segmentation's ids as bytes, its score, and how much worse the second best is."""
         size = len(unit)
-        found = self.edges(unit) if not self.vocabulary.single.issuperset(unit) else None
-        matches = self.automaton.iter(unit) if found is None else (
-            (end - 1, (end - start, score, i)) for end, ending in enumerate(found) for start, score, i in ending)
         best, second = [0.0] + [WORST] * size, [WORST] * (size + 1)
-        back: list[tuple[int, int]] = [(0, 0)] * (size + 1)
-        for last, (length, score, i) in matches:
+        start_of, piece_of = [0] * (size + 1), [0] * (size + 1)
+        if size > LONG:  # 24 bytes a character, whatever the unit's length
+            best, second, start_of, piece_of = array("d", best), array("d", second), array("i", start_of), array("i", piece_of)
+        for last, (length, score, i) in self.matches(unit):
             end, start = last + 1, last + 1 - length
             total = best[start] + score
             top = best[end]
             if total > top:
-                best[end], back[end] = total, (start, i)
+                best[end], start_of[end], piece_of[end] = total, start, i
                 other = top
             else:
                 other = total
@@ -89,12 +98,14 @@ class Lattice(dict):
                 second[end] = other
             if (total := second[start] + score) > second[end]:
                 second[end] = total
-        path, end = [], size
+        ids, end = array("i"), size
         while end:
-            path.append(step := back[end])
-            end = step[0]
-        path.reverse()
-        ids = array("i", [i for _, i in path]) if found is None else self.ids(unit, path)
+            if (i := piece_of[end]) >= 0:
+                ids.append(i)
+            else:
+                ids.extend(self.vocabulary.fallback(unit[end - 1])[::-1])
+            end = start_of[end]
+        ids.reverse()
         result = ids.tobytes(), best[size], best[size] - second[size]
         if size <= CACHED_LENGTH and len(self) < CACHED_UNITS:
             self[unit] = result
@@ -103,33 +114,41 @@ class Lattice(dict):
     def search(self, unit: str, n: int) -> list[tuple[float, array]]:
         """The ``n`` best segmentations, best first, by A* from the end with forward scores as estimates.
 
-        Of equal estimates the newest goes first, so a path is completed before its ties are.  A position is
-        left at most ``n`` times: the estimates are exact, so what comes later is worse than ``n`` others.
+        Of equal estimates the newest goes first, so a path is completed before its ties are.  The estimates are
+        exact and no two entries lead to the same segmentation, so only the best ``n`` entries need to be kept.
         """
-        edges = self.edges(unit)
-        score = self.forward(edges)
+        score = self.forward(unit)
         found: list[tuple[float, array]] = []
-        left = [0] * (len(unit) + 1)
         # (estimate, tie order, position, score so far, pieces so far as a linked list)
         agenda, order = [(-score[len(unit)], 0, len(unit), 0.0, None)], 0
         while agenda and len(found) < n:
-            estimate, _, end, tail, path = heapq.heappop(agenda)
+            estimate, _, end, tail, path = agenda.pop(0)
             if end == 0:
-                steps = []
+                ids = array("i")
                 while path:
-                    steps.append(path[0])
-                    path = path[1]
-                found.append((-estimate, self.ids(unit, steps)))
-                continue
-            if left[end] == n:
+                    (start, i), path = path
+                    ids.extend([i] if i >= 0 else self.vocabulary.fallback(unit[start]))
+                found.append((-estimate, ids))
                 continue
-            left[end] += 1
-            for start, cost, i in edges[end]:
+            for start, cost, i in self.ending(unit, end):
                 order -= 1
-                heapq.heappush(agenda, (-(score[start] + cost + tail), order, start, cost + tail, ((start, i), path)))
+                agenda.append((-(score[start] + cost + tail), order, start, cost + tail, ((start, i), path)))
+            agenda.sort(key=lambda entry: entry[:2])
+            del agenda[n - len(found):]
         return found
 
 
+def change(best: bytes, other: array, at: int) -> tuple[int, int, list[int]]:
+    """What turns the ids ``best``, which start at token ``at``, into ``other``: place, tokens replaced and new ids."""
+    old, new = np.frombuffer(best, np.int32), np.frombuffer(other, np.int32)
+    shared = min(len(old), len(new))
+    differ = np.flatnonzero(old[:shared] != new[:shared])
+    head = int(differ[0]) if len(differ) else shared
+    differ = np.flatnonzero(old[::-1][:shared - head] != new[::-1][:shared - head])
+    tail = int(differ[0]) if len(differ) else shared - head
+    return at + head, len(old) - head - tail, new[head:len(new) - tail].tolist()
+
+
 def n_best(lattice: Lattice, text: str | None, n: int) -> tuple[np.ndarray, list[tuple[float, list]]]:
     """Token ids of the best segmentation, and the ``n`` best as (score, changes to the best).
 
@@ -154,7 +173,7 @@ def n_best(lattice: Lattice, text: str | None, n: int) -> tuple[np.ndarray, list
                             for loss, picks in results for score, other in others]
         results = heapq.nsmallest(n, joined, key=lambda r: r[0])
     at = np.concatenate([[0], np.cumsum(np.fromiter((len(s[0]) for s in solved), np.int64, len(solved)) // 4)]) if len(results) > 1 else None
-    return ids, [(total - loss, [(int(at[p]), int(at[p + 1] - at[p]), other.tolist()) for p, other in sorted(picks, key=lambda x: x[0])])
+    return ids, [(total - loss, [change(solved[p][0], other, int(at[p])) for p, other in sorted(picks, key=lambda x: x[0])])
                  for loss, picks in results]
 
 
@@ -189,6 +208,7 @@ def encode(docs: DataFrame, model: bytes, n: int = 4, key: str = "doc_id", text:
     first, each with the changes that turn ``ids`` into that segmentation.
     ``restored`` tells whether decoding ``ids`` gives the text again.
     Null and empty texts have no tokens and one segmentation with score 0.
+    Long texts are encoded whole; one without any space takes some 50 bytes a character.
     Only ``key`` and ``text`` are read; repeated rows are encoded one by one.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

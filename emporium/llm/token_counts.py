@@ -3,11 +3,13 @@
 An Aho-Corasick automaton over the vocabulary lists every piece that ends at
 each character.  For each end the best total score is kept with the number of
 pieces that reach it; of equal scores the earliest start, so the longest piece,
-wins, as in SentencePiece's unigram tokenizer.
+wins, as in SentencePiece's unigram tokenizer.  An unknown character is a step
+of its own and loses ties.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 from emporium.llm.pieces import CACHED_LENGTH, CACHED_UNITS, Vocabulary
 from emporium.llm.words import slices
 
+WORST = -1e300
+
 
 class UnitCounts(dict):
     """The number of tokens of each unit, worked out when first asked for."""
@@ -39,7 +43,8 @@ class UnitCounts(dict):
 
     def count(self, unit: str) -> int:
         size = len(unit)
-        best, counts = [0.0] + [None] * size, [0] * (size + 1)
+        best, counts = array("d", [WORST]) * (size + 1), array("i", [0]) * (size + 1)
+        best[0] = 0.0
         known = self.vocabulary.single.issuperset(unit)
         done = 0
         for end, (length, score) in self.automaton.iter(unit):
@@ -49,19 +54,19 @@ class UnitCounts(dict):
                     self._unknown(unit, done, best, counts)
             end += 1
             total = best[end - length] + score
-            if best[end] is None or total > best[end]:
+            if total > best[end]:
                 best[end], counts[end] = total, counts[end - length] + 1
         while not known and done < size:
             done += 1
             self._unknown(unit, done, best, counts)
         return counts[size]
 
-    def _unknown(self, unit: str, end: int, best: list, counts: list) -> None:
+    def _unknown(self, unit: str, end: int, best: array, counts: array) -> None:
         character = unit[end - 1]
         if character in self.vocabulary.single:
             return
         total = best[end - 1] + self.vocabulary.unknown_score
-        if best[end] is None or total >= best[end]:
+        if total > best[end]:
             best[end], counts[end] = total, counts[end - 1] + len(self.vocabulary.fallback(character))
 
 

@@ -1,10 +1,10 @@
 """Allow and block lists for URLs, matched by host suffix and path prefix.
 
-Every URL is expanded into the expressions a rule could be written as: each
-suffix of its host joined with each prefix of its path.  Expressions and rules
+Every URL is expanded into the expressions a rule could be written as: suffixes
+of its host joined with prefixes of its path, of the lengths that rules have.  Expressions and rules
 meet in an equi-join on the first four bytes of their SHA-256 digests; the full
 digests then confirm the match, and the longest rule decides.  The cost per URL
-depends on its own length, not on the number of rules.
+depends on how many lengths the rules have, not on their number.
 """
 
 from __future__ import annotations
@@ -43,14 +43,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, key: str = "page_id", url: st
     """
     listed = rules.select(F.translate(F.coalesce("host", F.lit("")), _UPPER, _LOWER).alias("rule_host"),
                           F.coalesce("path", F.lit("")).alias("rule_path"), F.col("verdict").alias("rule_verdict"))
-    # how long a rule's path may be: at most as many values as a URL has characters
-    lengths = sorted(r[0] for r in listed.select(F.length("rule_path")).distinct().collect())
+    # only what is as long as some rule's path, or has as many labels as some rule's host, can be a rule
+    lengths, depths = (sorted(r[0] for r in listed.select(size).distinct().collect())
+                       for size in (F.length("rule_path"), F.size(F.split("rule_host", r"\."))))
     listed = listed.withColumn("rule_digest", _digest("rule_host", "rule_path"))
 
     places = pages.select(F.col(key).alias(key), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    suffixes = F.transform(F.filter(F.array(*[F.lit(n) for n in depths]).cast("array<int>"),
+                                    lambda n: n <= F.size(F.split("host", r"\."))),
+                           lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n))
     prefixes = F.filter(F.array(*[F.lit(n) for n in lengths]).cast("array<int>"), lambda n: n <= F.length("path"))
     expressions = (
         places.select("host", "path").distinct()
@@ -58,13 +59,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, key: str = "page_id", url: st
         .select("host", "path", "suffix", F.explode(prefixes).alias("length"))
         .withColumn("digest", _digest("suffix", F.substring("path", F.lit(1), F.col("length"))))
     )
-    near = F.substring("digest", 1, 4) == F.substring("rule_digest", 1, 4)
+    rule = F.struct((F.length("rule_host") + F.length("rule_path")).alias("length"), F.length("rule_host"),
+                    F.col("rule_verdict").alias("verdict"), F.concat("rule_host", "rule_path").alias("rule"))
     won = (
-        expressions.join(listed, near & (F.col("digest") == F.col("rule_digest")))
+        expressions.join(listed, F.substring("digest", 1, 4) == F.substring("rule_digest", 1, 4))
         .groupBy("host", "path")
-        .agg(F.max(F.struct((F.length("rule_host") + F.length("rule_path")).alias("length"), F.length("rule_host"),
-                            F.col("rule_verdict").alias("verdict"),
-                            F.concat("rule_host", "rule_path").alias("rule"))).alias("won"))
+        # confirmed here, as Spark would make a filter part of the join's key
+        .agg(F.max(F.when(F.col("digest") == F.col("rule_digest"), rule)).alias("won"))
     )
     return places.join(won, ["host", "path"], "left").select(
         key, "host", "path", F.col("won.rule").alias("rule"),

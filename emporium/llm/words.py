@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 4_000_000
+LONG_WORD = 32
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
@@ -70,7 +72,15 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
     def hashes(self) -> np.ndarray:
-        return run_hashes(_BYTE_VALUE[self.data], self.starts, self.ends)
+        """A 64-bit hash of each word.
+
+        Sums modulo 2**64 cannot tell some long patterned words apart, so words over ``LONG_WORD`` bytes get a digest.
+        """
+        found = run_hashes(_BYTE_VALUE[self.data], self.starts, self.ends)
+        for i in np.flatnonzero(self.ends - self.starts > LONG_WORD).tolist():
+            word = self.data[self.starts[i]:self.ends[i]]
+            found[i] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
+        return found
 
     def windows(self, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """First word and hash of every ``size`` consecutive words inside one document."""

@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from emporium.llm.quality_ranking import fit_ranking, measure, score_quality
 from emporium.llm.quality_rules import judge_quality
 from emporium.llm.source_mix import mix_sources
 from emporium.llm.url_filter import judge_urls
+from emporium.llm.words import words_of
 
 
 @pytest.mark.parametrize(("url", "expected"), [
@@ -34,6 +36,33 @@ def test_urls(spark, url, expected):
     assert [tuple(r)[1:] for r in rows] == [expected, expected]
 
 
+def test_urls_match_brute_force_whatever_the_length_of_the_host(spark):
+    hosts = ["net", "example.net", "a.b.example.net", "", ".net", "net.", "x..net", "a." * 20_000 + "net", "org", "netx"]
+    urls = [f"http://{h}{p}" for h in hosts for p in ("", "/", "/en/", "/en", "/de/x", "/EN/")]
+    rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("b.example.net", "/", "allow"), ("org", "", "block")]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r["page_id"]: (r["rule"], r["verdict"]) for r in
+             judge_urls(pages, spark.createDataFrame(rules, "host string, path string, verdict string")).collect()}
+    for i, url in enumerate(urls):
+        host, slash, path = url[7:].partition("/")
+        fits = [(len(h + p), len(h), v, h + p) for h, p, v in rules if f".{host}".endswith(f".{h}") and (slash + path).startswith(p)]
+        assert found[i] == (max(fits)[:1:-1] if fits else (None, "allow"))
+    assert judge_urls(pages.limit(0), spark.sql(queries.URL_RULES)).count() == 0
+
+
+def test_patterned_words_have_different_hashes():
+    pair = ["ab", "ba"]
+    for _ in range(9):  # each holds the other's parts in opposite order, where sums modulo 2**64 cancel out
+        pair = [pair[0] + pair[1], pair[1] + pair[0]]
+    assert len(set(words_of(pa.array(pair)).hashes().tolist())) == 2
+
+
+def test_stop_words_in_capitals_count(spark):
+    text = "THE CAT AND THE DOG SAT IN A HOUSE OF STONE " * 2
+    row = judge_quality(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row["n_stop_words"] == 12 and "stop_words" not in row["failed_rules"]
+
+
 def test_quality_counts(spark):
     texts = {1: None, 2: "", 3: "a b c a b c", 4: "x #\n\n x #\nx #\nx #", 5: "the cat\u00a0sat\x0bon é" + " word" * 60}
     rows = {r["doc_id"]: r for r in judge_quality(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}

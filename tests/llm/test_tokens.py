@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from heapq import heappush
+import tracemalloc
 
 import pytest
 import sentencepiece
@@ -44,15 +44,7 @@ def test_n_best_scores_match_the_library(model, library, text):
 
 
 @pytest.mark.parametrize("text", ["-" * 20, "#" * 20, "-" * 1000, "#" * 1000])
-def test_long_runs_of_one_character_have_n_different_segmentations(model, library, text, monkeypatch):
-    pushed = []
-
-    def push(agenda, entry):
-        pushed.append(1)
-        assert len(pushed) < 20_000
-        heappush(agenda, entry)
-
-    monkeypatch.setattr(segmentation.heapq, "heappush", push)
+def test_long_runs_of_one_character_have_n_different_segmentations(model, library, text):
     ids, best = segmentation.n_best(segmentation.Lattice(pieces.Vocabulary(model)), text, 4)
     found = set()
     for expected, changes in best:
@@ -75,6 +67,35 @@ def test_every_text_survives_a_round_trip_and_counts_agree(spark, model):
     assert sizes[5] == sizes[6] == 0 and sizes[0] == sizes[8]
 
 
+@pytest.mark.parametrize("unit", ["日本語のテキストを続けて書く" * 4000, "-" * 50_000, "QmFzZTY0IHRleHQ" * 4000, "\u0e01\u2603" * 20_000])
+def test_long_texts_without_spaces_take_little_memory(model, unit):
+    # made-up text: Japanese, a separator line, base64 and characters that no piece holds
+    vocabulary = pieces.Vocabulary(model)
+    lattice, counts = segmentation.Lattice(vocabulary), token_counts.UnitCounts(vocabulary)
+    segmentation.n_best(lattice, unit[:100], 4)
+    tracemalloc.start()
+    ids, best = segmentation.n_best(lattice, unit, 4)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert segmentation.Decoder(vocabulary)(ids.tolist()) == unit
+    assert len(ids) == sum(counts.count(u) for u in vocabulary.units(unit))
+    assert [s for s, _ in best] == sorted((s for s, _ in best), reverse=True)
+    assert peak < 250 * len(unit)
+
+
+def test_an_unknown_character_loses_ties():
+    class Tied:
+        """Made-up pieces: "ab" costs as much as "a" and an unknown "b"."""
+
+        pieces, single, unknown_score = {"a": (0, -1.0), "ab": (1, -3.0)}, frozenset("a"), -2.0
+
+        def fallback(self, character):
+            return [7, 8]
+
+    assert token_counts.UnitCounts(Tied()).count("ab") == 1
+    assert list(memoryview(segmentation.Lattice(Tied())["ab"][0]).cast("i")) == [1]
+
+
 def test_encoding_tells_whether_the_ids_give_the_text_back(spark, model):
     texts = [*TEXTS, "a▁b"]  # the sign that pieces have for a space comes back as a space
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
