@@ -18,6 +18,8 @@ MODEL_NAME = "piece_bpe_32k.model"
 _UNITS = re.compile(f"{SPACE}*[^{SPACE}\\n]+|{SPACE}+|\\n")
 # Units up to this length are solved once per worker, as long as the table has room.
 CACHED_LENGTH, CACHED_UNITS = 48, 300_000
+WORST = -1e300
+LONG = 10_000  # characters from which a unit's tables are packed
 
 
 def default_model() -> str:

@@ -22,17 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.pieces import CACHED_LENGTH, CACHED_UNITS, SPACE, Vocabulary
+from emporium.llm.pieces import CACHED_LENGTH, CACHED_UNITS, LONG, SPACE, WORST, Vocabulary
 from emporium.llm.words import slices
 
 SCHEMA = ("n_tokens long, ids array<int>, restored boolean, "
           "nbest array<struct<score: double, changes: array<struct<at: int, size: int, ids: array<int>>>>>")
 
 
-WORST = -1e300
-LONG = 10_000  # characters from which a unit's tables are packed
-
-
 class Lattice(dict):
     """Segmentations of single units; ``lattice[unit]`` is the best one, kept once worked out."""
 
@@ -43,7 +39,8 @@ class Lattice(dict):
         for piece, (i, score) in vocabulary.pieces.items():
             self.automaton.add_word(piece, (len(piece), score, i))
         self.automaton.make_automaton()
-        self.lengths = sorted({len(piece) for piece in vocabulary.pieces}, reverse=True)
+        lengths = sorted({len(piece) for piece in vocabulary.pieces}, reverse=True)
+        self.lengths = [[n for n in lengths if n <= end] for end in range(lengths[0] + 1)]
 
     def matches(self, unit: str) -> Iterator[tuple[int, tuple[int, float, int]]]:
         """Last character, and length, score and id, of every piece in order of its end; id -1 for an unknown character."""
@@ -63,8 +60,9 @@ class Lattice(dict):
 
     def ending(self, unit: str, end: int) -> Iterator[tuple[int, float, int]]:
         """Start, score and id of the pieces that end at a character, longest first."""
-        for length in self.lengths:
-            if length <= end and (piece := self.vocabulary.pieces.get(unit[end - length:end])):
+        pieces = self.vocabulary.pieces
+        for length in self.lengths[min(end, len(self.lengths) - 1)]:
+            if piece := pieces.get(unit[end - length:end]):
                 yield end - length, piece[1], piece[0]
         if unit[end - 1] not in self.vocabulary.single:
             yield end - 1, self.vocabulary.unknown_score, -1
@@ -133,13 +131,18 @@ class Lattice(dict):
             for start, cost, i in self.ending(unit, end):
                 order -= 1
                 agenda.append((-(score[start] + cost + tail), order, start, cost + tail, ((start, i), path)))
-            agenda.sort(key=lambda entry: entry[:2])
+            agenda.sort()
             del agenda[n - len(found):]
         return found
 
 
 def change(best: bytes, other: array, at: int) -> tuple[int, int, list[int]]:
-    """What turns the ids ``best``, which start at token ``at``, into ``other``: place, tokens replaced and new ids."""
+    """What turns the ids ``best``, which start at token ``at``, into ``other``: place, tokens replaced and new ids.
+
+    Of long units only the part that differs is replaced.
+    """
+    if len(best) < 1000:
+        return at, len(best) // other.itemsize, other.tolist()
     old, new = np.frombuffer(best, np.int32), np.frombuffer(other, np.int32)
     shared = min(len(old), len(new))
     differ = np.flatnonzero(old[:shared] != new[:shared])

@@ -10,7 +10,7 @@ of its own and loses ties.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, MutableSequence
 from functools import lru_cache
 
 import ahocorasick
@@ -18,11 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.pieces import CACHED_LENGTH, CACHED_UNITS, Vocabulary
+from emporium.llm.pieces import CACHED_LENGTH, CACHED_UNITS, LONG, WORST, Vocabulary
 from emporium.llm.words import slices
 
-WORST = -1e300
-
 
 class UnitCounts(dict):
     """The number of tokens of each unit, worked out when first asked for."""
@@ -43,8 +41,9 @@ class UnitCounts(dict):
 
     def count(self, unit: str) -> int:
         size = len(unit)
-        best, counts = array("d", [WORST]) * (size + 1), array("i", [0]) * (size + 1)
-        best[0] = 0.0
+        best, counts = [0.0] + [WORST] * size, [0] * (size + 1)
+        if size > LONG:
+            best, counts = array("d", best), array("i", counts)
         known = self.vocabulary.single.issuperset(unit)
         done = 0
         for end, (length, score) in self.automaton.iter(unit):
@@ -61,7 +60,7 @@ class UnitCounts(dict):
             self._unknown(unit, done, best, counts)
         return counts[size]
 
-    def _unknown(self, unit: str, end: int, best: array, counts: array) -> None:
+    def _unknown(self, unit: str, end: int, best: MutableSequence, counts: MutableSequence) -> None:
         character = unit[end - 1]
         if character in self.vocabulary.single:
             return
