@@ -18,6 +18,7 @@ from emporium.plans import analytics as A
 from emporium.plans import batch as B
 from emporium.plans import complaints
 from emporium.plans import deliveries as D
+from emporium.plans import drift
 from emporium.plans import gold as G
 from emporium.plans import quality as Q
 from emporium.plans.model import Marketplace
@@ -368,6 +369,11 @@ def incremental_silver_batch(spark, raw_dir, work_dir: str | None = None, split_
     return B.merge_report(store, B.run_silver(spark, raw, store)["run_id"])
 
 
+def silver_drift(spark, raw_dir) -> DataFrame:
+    """Per silver table and column, how many keys daily merges have left different from a full rebuild."""
+    return drift.silver_drift(parquet_folder(spark, raw_dir))
+
+
 def rejected_rows(spark, raw_dir, work_dir: str | None = None) -> DataFrame:
     """Quarantine table of every raw row that the silver models reject, with its reason and original text."""
     path = work_dir or new_work_dir(spark, "rejected")

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from emporium import catalog
 from emporium.plans import batch as B
 from emporium.plans import quality as Q
+from emporium.plans import silver as S
+from emporium.plans.drift import silver_drift
 from emporium.plans.gold import GOLD_MODELS
-from emporium.sources.contracts import FEEDS
+from emporium.sources.contracts import FEEDS, SILVER_KEYS
 from emporium.sources.bronze import BronzeStore
 from emporium.streaming.jobs import apply_loads
 
@@ -96,6 +98,30 @@ def test_report_of_a_run(one_by_one):
     assert first["orders"] == (2, 0, 0, 2)
 
 
+def test_drift_equals_that_of_daily_runs(spark, raw, scratch):
+    def daily(table):  # the three loads on three days, and names that come after their products
+        rows = raw(table)
+        if table == "raw_translation":
+            rows = rows.union(spark.createDataFrame(
+                [("other", "thing", THIRD, "t.csv"), ("casa", "villa", SECOND, "t.csv"), ("casa", "hut", THIRD, "t.csv")], rows.schema))
+        return rows.withColumn("loaded_at", F.col("loaded_at") + F.make_dt_interval(F.hour("loaded_at") - 3))
+
+    store = B.SilverStore(spark, scratch)
+    for i, time in enumerate((FIRST, SECOND, THIRD)):
+        B.run_silver(spark, daily, store, until=time + dt.timedelta(days=i))
+    expected = {}
+    for table, rebuilt in S.build_silver(daily, dt.datetime(2018, 3, 1)).items():
+        keys = SILVER_KEYS[table]
+        kept, fresh = ({tuple(r[k] for k in keys): r for r in rows.collect()} for rows in (store.table(table), rebuilt))
+        assert set(kept) == set(fresh)
+        for c in set(rebuilt.columns) - {*keys, "processed_at"}:
+            expected[table, c] = (len(kept), sum(kept[k][c] != fresh[k][c] for k in kept))
+    found = {(r[0], r[1]): (r[2], r[3]) for r in silver_drift(daily).collect()}
+    assert found == expected and len(found) == 34
+    assert found["products", "category_name_english"] == (2, 2) and found["geolocation", "latitude"] == (1, 1)
+    assert found["orders", "customer_id"] == (3, 1) and found["orders", "order_status"] == (3, 0)
+
+
 def test_compaction_changes_nothing_for_readers(spark, raw, scratch, one_by_one):
     store = B.SilverStore(spark, scratch)
     for time in (FIRST, SECOND, THIRD):
