@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emporium.session import shared_dir
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of shuffle partitions, which whoever runs the job sizes to the data."""
@@ -19,9 +21,15 @@ def settle(df: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage, survives lost executors, fixes values that depend on
     how rows were dealt to tasks, and gives Spark the table's real size, from
-    which it chooses between a broadcast and a shuffled join.
+    which it chooses between a broadcast and a shuffled join.  The shuffle files
+    of the job are removed as soon as the table is written.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
