@@ -19,6 +19,7 @@ from emporium.plans import batch as B
 from emporium.plans import complaints
 from emporium.plans import deliveries as D
 from emporium.plans import drift
+from emporium.plans import orphans
 from emporium.plans import gold as G
 from emporium.plans import quality as Q
 from emporium.plans.model import Marketplace
@@ -374,6 +375,11 @@ def silver_drift(spark, raw_dir) -> DataFrame:
     return drift.silver_drift(parquet_folder(spark, raw_dir))
 
 
+def orphan_backlog(spark, raw_dir) -> DataFrame:
+    """After each daily load, the silver rows without their parent, how many are new and how many were healed."""
+    return orphans.orphan_backlog(parquet_folder(spark, raw_dir))
+
+
 def rejected_rows(spark, raw_dir, work_dir: str | None = None) -> DataFrame:
     """Quarantine table of every raw row that the silver models reject, with its reason and original text."""
     path = work_dir or new_work_dir(spark, "rejected")

@@ -14,6 +14,7 @@ from emporium.plans import quality as Q
 from emporium.plans import silver as S
 from emporium.plans.drift import silver_drift
 from emporium.plans.gold import GOLD_MODELS
+from emporium.plans.orphans import orphan_backlog
 from emporium.sources.contracts import FEEDS, SILVER_KEYS
 from emporium.sources.bronze import BronzeStore
 from emporium.streaming.jobs import apply_loads
@@ -122,6 +123,42 @@ def test_drift_equals_that_of_daily_runs(spark, raw, scratch):
     assert found["orders", "customer_id"] == (3, 1) and found["orders", "order_status"] == (3, 0)
 
 
+def test_orphan_backlog_equals_that_of_daily_runs(spark, raw, scratch):
+    # made-up items that gain, lose and swap parents, some of which come on the day of the swap
+    more = {
+        "raw_order_items": [("o7", "1", "p7", "s7", FIRST), ("o7", "1", "p1", "s8", SECOND), ("o7", "1", "p8", None, THIRD),
+                            ("o8", "1", "p7", "s1", FIRST), ("o8", "1", "p8", "s9", SECOND), ("o8", "2", "p8", None, FIRST)],
+        "raw_products": [("p7", SECOND), ("p8", THIRD)],
+        "raw_sellers": [("s7", SECOND), ("s8", THIRD)],
+        "raw_customers": [("c9", THIRD)],
+        "raw_payments": [("o4", "1", FIRST), ("o8", "1", SECOND)],
+        "raw_reviews": [("r4", "o4", FIRST), ("r4", "o9", THIRD)],
+    }
+
+    def daily(table):
+        rows = raw(table)
+        if table in more:
+            width = len(rows.columns) - 2
+            rows = rows.union(spark.createDataFrame(
+                [(*r[:-1], *[None] * (width - len(r) + 1), r[-1], "x.csv") for r in more[table]], rows.schema))
+        return rows.withColumn("loaded_at", F.col("loaded_at") + F.make_dt_interval(F.hour("loaded_at") - 3))
+
+    store = B.SilverStore(spark, scratch)
+    expected, before = {}, {}
+    for i, time in enumerate((FIRST, SECOND, THIRD)):
+        B.run_silver(spark, daily, store, until=time + dt.timedelta(days=i))
+        tables = {t: store.table(t).collect() for t in B.SILVER_TABLES}
+        for source, child, foreign_key, target, parent, parent_key in Q.REFERENTIAL_RELATIONS:
+            parents = {r[parent_key] for r in tables[parent]}
+            now = {tuple(r[k] for k in SILVER_KEYS[child]) for r in tables[child] if r[foreign_key] not in parents}
+            old = before.get((source, target), set())
+            expected[time.date() + dt.timedelta(days=i), source, target] = (len(now), len(now - old), len(old - now))
+            before[source, target] = now
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in orphan_backlog(daily).collect()}
+    assert found == expected and len(found) == 18
+    assert any(healed for _, _, healed in found.values())
+
+
 def test_compaction_changes_nothing_for_readers(spark, raw, scratch, one_by_one):
     store = B.SilverStore(spark, scratch)
     for time in (FIRST, SECOND, THIRD):
