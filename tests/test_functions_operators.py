@@ -136,6 +136,21 @@ def test_find_orphans_counts_null_keys(spark):
     assert got == ["", "p9"]
 
 
+@pytest.mark.parametrize("q", [0.0, 0.1, 0.5, 0.9, 1.0])
+def test_exact_quantile_for_groups_of_any_size(spark, q):
+    # made-up values: few and many, tied, negative and missing ones, and a group without a name
+    groups = {"one": [7], "two": [1, 2], "five": [5, 3, 1, 4, 2], "tied": [3] * 400 + [9] * 401, None: [-4, 8, 8],
+              "many": [i * i % 10007 - 5000 for i in range(6000)]}
+    rows = [(g, v) for g, values in groups.items() for v in [*values, None]] + [("none", None)]
+    found = exact_quantile(spark.createDataFrame(rows, "g string, v long"), ["g"], "v", q, "m").collect()
+    assert {r["g"] for r in found} == set(groups) and len(found) == len(groups)
+    for r in found:
+        values = sorted(groups[r["g"]])
+        at = q * (len(values) - 1)
+        low, high = values[int(at)], values[min(int(at) + 1, len(values) - 1)]
+        assert r["m"] == pytest.approx(low + (high - low) * (at - int(at)))
+
+
 def test_exact_quantile_matches_statistics(spark):
     rnd = random.Random(5)
     rows = [(g, rnd.randint(-50, 500)) for g in ("a", "b") for _ in range(rnd.randint(1, 60))]
