@@ -153,6 +153,31 @@ def test_ranking_without_labels_scores_the_cut(spark):
     assert [round(r["score"], 6) for r in score_quality(measured, ranking).collect()] == [0.3, 0.3]
 
 
+def test_ranking_learns_from_every_example(spark):
+    features = F.array(*[F.rand(i) for i in range(9)])
+    examples = spark.range(0, 30_000, 1, 4).select("id", features.alias("features"))
+    examples = examples.withColumn("label", (F.col("features")[0] + F.rand(9) > 0.7).cast("int")).localCheckpoint()
+    scored = score_quality(examples, fit_ranking(examples), key="id").join(examples, "id")
+    found = scored.agg(F.count_if(F.col("label") == 0).alias("poor"), F.count_if(F.col("predicted") == 0).alias("predicted")).first()
+    assert abs(found["poor"] - found["predicted"]) <= 1
+
+
+def test_ranking_fits_all_pairs_of_good_and_poor(spark):
+    rng = np.random.default_rng(1)
+    x, good = rng.normal(size=(80, 9)), rng.random(80) < 0.5
+    x[good, 0] += 1
+    found = fit_ranking(spark.createDataFrame([(r.tolist(), int(g)) for r, g in zip(x, good)], "features array<double>, label int"),
+                        penalty=0.01)
+    z = (x - x.mean(0)) / x.std(0)
+    difference = (np.column_stack([z, z * z])[good][:, None] - np.column_stack([z, z * z])[~good][None]).reshape(-1, 18)
+    w = np.zeros(18)
+    for _ in range(20):
+        p = 1 / (1 + np.exp(difference @ w))
+        curve = (difference * (p * (1 - p))[:, None]).T @ difference / len(p) + 0.01 * np.eye(18)
+        w += np.linalg.solve(curve, difference.T @ p / len(p) - 0.01 * w)
+    assert np.allclose(np.array(found.weights[9:]) * x.std(0) ** 2, w[9:], atol=2e-3)
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
