@@ -13,17 +13,28 @@ from __future__ import annotations
 import csv
 import io
 import os
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import RDD
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporium.functions import as_timestamp
+from emporium.operators import union_all
 from emporium.sources.contracts import FEEDS, NA_TOKENS, FeedContract
 
 
+# Files over this size that hold quoted line breaks are read in pieces of at most this size.
+PIECE_BYTES = 64 << 20
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\n][^,\n]*+|)'
+_RECORD = re.compile(rf"{_FIELD}(?:,{_FIELD})*+")
+_CSV_OPTIONS = {"escape": '"', "quote": '"', "mode": "FAILFAST", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 class FeedValidationError(RuntimeError):
     """A contracted feed file is missing, empty or has a drifted header."""
 
@@ -130,32 +141,107 @@ def has_quoted_line_breaks(spark: SparkSession, paths: Sequence[str]) -> bool:
     return not spark.read.text(list(paths)).where(quotes % 2 == 1).isEmpty()
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """Size of a file in bytes, in any storage Spark reads."""
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return int(file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(file).getLen())
+
+
+def csv_records(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> RDD[str]:
+    """The records after the header of one CSV file whose quoted fields may hold line breaks, read in pieces.
+
+    A line break ends a record if the number of quotes before it is even, so
+    the quotes of every piece are counted first.  A record that goes on in the
+    next piece is completed with that piece's first lines.
+    """
+    lines = spark.sparkContext.newAPIHadoopFile(
+        path, "org.apache.hadoop.mapreduce.lib.input.TextInputFormat", "org.apache.hadoop.io.LongWritable",
+        "org.apache.hadoop.io.Text", conf={"textinputformat.record.delimiter": "\n",
+                                           "mapreduce.input.fileinputformat.split.maxsize": str(piece_bytes)}).values()
+    inside = [False]  # whether a piece starts within a quoted field
+    for quotes in lines.mapPartitions(lambda ls: [sum(line.count('"') for line in ls)]).collect():
+        inside.append(inside[-1] ^ (quotes % 2 == 1))
+
+    def first_lines(piece: int, ls: Iterable[str]) -> Iterator[tuple[list[str], bool]]:
+        """The lines of a piece that belong to an earlier record, and whether that record ends there."""
+        found, closed = [], not inside[piece]
+        while not closed and (line := next(ls, None)) is not None:
+            found.append(line)
+            closed = line.count('"') % 2 == 1
+        yield found, closed
+
+    rest: list[list[str]] = [[]]  # from the last piece to the first: what completes the last record of a piece
+    for found, closed in reversed(lines.mapPartitionsWithIndex(first_lines).collect()):
+        rest.append(found if closed else found + rest[-1])
+    rest = rest[-2::-1]
+
+    def records(piece: int, ls: Iterable[str]) -> Iterator[str]:
+        held, skip, within = [], inside[piece], False
+        if piece == 0:
+            next(ls, None)
+        for line in chain(ls, rest[piece]):
+            odd = line.count('"') % 2 == 1
+            if skip:
+                skip = not odd
+                continue
+            held.append(line)
+            within ^= odd
+            if not within:
+                record = "\n".join(held).removesuffix("\r")
+                if len(held) > 1 and not _RECORD.fullmatch(record):
+                    raise ValueError(f"{path} has a quote inside an unquoted field, so its records cannot be told apart")
+                yield record
+                held = []
+        if held:
+            raise ValueError(f"{path} ends within a quoted field")
+
+    return lines.mapPartitionsWithIndex(records)
+
+
 def read_raw_csv(spark: SparkSession, paths: str | Sequence[str], contract: FeedContract, loaded_at,
                  header: Sequence[str] | None = None, tokens: Sequence[str] = NA_TOKENS,
-                 check_headers: bool = False) -> DataFrame:
+                 check_headers: bool = False, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Read feed CSV files as all-text rows in contract column order, with lineage.
 
     Columns bind by the files' own header (``header``: normalised names in file
     order, read from the first file when not given); every file of one call
     must share that header.  A row with too many or too few fields makes the
     read fail.  ``loaded_at`` is one constant per load and ``source_file`` the
-    file's base name.  Quoted fields may hold line breaks in any feed; files
-    without any are split among tasks.  With ``check_headers`` Spark verifies, file by file
+    file's base name.  Quoted fields may hold line breaks in any feed; large
+    files are split among tasks with and without them.  With ``check_headers`` Spark verifies, file by file
     while reading, that each header equals ``header`` in order (ignoring case).
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
+    broken = has_quoted_line_breaks(spark, paths)
+    large = [p for p in paths if broken and file_size(spark, p) > piece_bytes]
+    small = [p for p in paths if p not in large]
+    frames = [_read_records(spark, p, contract, loaded_at, read_header(spark, p), tokens, piece_bytes) for p in large]
+    if not small:
+        return union_all(frames)
     names = list(header) if header is not None else read_header(spark, paths[0])
     fields = names if check_headers else [f"__c{i}" for i in range(len(names))]
     schema = T.StructType([T.StructField(f, T.StringType(), True) for f in fields])
     df = (
         spark.read.schema(schema)
-        .options(header=True, multiLine=has_quoted_line_breaks(spark, paths), escape='"', quote='"', mode="FAILFAST",
-                 enforceSchema=not check_headers, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        .csv(paths)
+        .options(header=True, multiLine=broken, enforceSchema=not check_headers, **_CSV_OPTIONS)
+        .csv(small)
     )
-    position = {n: i for i, n in enumerate(names)}
+    return union_all([_bound(df, dict(zip(names, fields)), contract, loaded_at, F.col("_metadata.file_name"), tokens), *frames])
+
+
+def _read_records(spark: SparkSession, path: str, contract: FeedContract, loaded_at, names: Sequence[str],
+                  tokens: Sequence[str], piece_bytes: int) -> DataFrame:
+    """One large file with quoted line breaks, as ``read_raw_csv`` returns it."""
+    fields = [f"__c{i}" for i in range(len(names))]
+    schema = T.StructType([T.StructField(f, T.StringType(), True) for f in fields])
+    df = spark.read.schema(schema).options(multiLine=True, lineSep="\n", **_CSV_OPTIONS).csv(csv_records(spark, path, piece_bytes))
+    return _bound(df, dict(zip(names, fields)), contract, loaded_at, F.lit(os.path.basename(path)), tokens)
+
+
+def _bound(df: DataFrame, field_of: dict[str, str], contract: FeedContract, loaded_at, source_file: Column,
+           tokens: Sequence[str]) -> DataFrame:
     return df.select(
-        *[null_na_tokens(fields[position[c]], tokens).alias(c) for c in contract.columns],
+        *[null_na_tokens(field_of[c], tokens).alias(c) for c in contract.columns],
         as_timestamp(loaded_at).alias("loaded_at"),
-        F.col("_metadata.file_name").alias("source_file"),
+        source_file.alias("source_file"),
     )

@@ -78,6 +78,25 @@ def test_quoted_line_break_in_a_city(spark, scratch):
     assert [(r["seller_id"], r["seller_city"]) for r in rows] == [("s1", 'sao\npaulo "sp"'), ("s2", "santos")]
 
 
+@pytest.mark.parametrize("piece", [7, 40, 1000])
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_large_file_with_line_breaks_is_read_in_pieces(spark, scratch, piece, end):
+    os.makedirs(scratch, exist_ok=True)
+    contract = next(c for c in FEEDS if c.feed == "sellers")
+    path = os.path.join(scratch, "sellers.csv")
+    # made-up cities for the test, with line breaks, quotes, commas and padding
+    cities = ["são\npaulo", 'a "b"\r\n\n"c"', " x ", "", "one,\n" * 30 + '"', "\n", "NA", "rio", '5"', "\U0001f600\r"] * 3
+    with open(path, "w", newline="", encoding="utf-8") as f:
+        f.write("\ufeff" + ",".join(c.upper() for c in reversed(contract.columns)) + end)
+        for i, city in enumerate(cities):
+            f.write(f'SP,"{city.replace(chr(34), chr(34) * 2)}",0{i},s{i}{end}')
+    read = read_raw_csv(spark, path, contract, dt.datetime(2018, 1, 1), piece_bytes=piece)
+    assert piece == 1000 or read.rdd.getNumPartitions() > 10
+    assert {r["seller_id"]: (r["seller_zip_code_prefix"], r["seller_city"], r["seller_state"], r["source_file"]) for r in read.collect()} == {
+        f"s{i}": (f"0{i}", None if city in ("", "NA") else city, "SP", "sellers.csv") for i, city in enumerate(cities)}
+    assert read.count() == len(cities)
+
+
 def test_ragged_row_publishes_nothing(spark, scratch):
     landing = os.path.join(scratch, "landing")
     write_feeds(landing, rows_per_feed={"sellers": ["s1,01310,sp"]})
