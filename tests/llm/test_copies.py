@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from emporium.llm.components import connected_components
 from emporium.llm.exact_dedup import golomb_decode, golomb_encode, group_copies
 from emporium.llm.repeated_passages import remove_repeats
-from emporium.llm.similarity_join import group_similar
+from emporium.llm.similarity_join import group_similar, sets_in_batches
 
 SCHEMA = "doc_id long, text string, digest string, size string, a string, b string, root string"
 
@@ -96,6 +98,19 @@ def test_similar_groups(docs, texts, words, percent, block):
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_phrase_sets_of_a_large_batch_take_little_memory():
+    text = " ".join(f"w{i}" for i in range(3000))
+    batch = pa.record_batch([pa.array([text] * 240)], ["text"])
+    tracemalloc.start()
+    try:
+        rows = sum(part.num_rows for part, _, _ in sets_in_batches(iter([batch]), 3))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 240
+    assert peak < 25 * batch.nbytes
+
+
 def test_similar_groups_that_meet_at_one_very_frequent_word(spark):
     texts = ["x " * 40 + f"own{i}" for i in range(30)] + ["x", "other words"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
