@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from emporium.llm import queries
 from emporium.llm.language_id import BLOCK, fit_language_model, identify_language, label_words
-from emporium.llm.quality_ranking import fit_ranking, measure, score_quality
+from emporium.llm.quality_ranking import _sums_by_score, fit_ranking, measure, score_quality
 from emporium.llm.quality_rules import judge_quality
 from emporium.llm.source_mix import mix_sources
 from emporium.llm.url_filter import judge_urls
@@ -162,6 +162,15 @@ def test_ranking_learns_from_every_example(spark):
     assert abs(found["poor"] - found["predicted"]) <= 1
 
 
+def test_passes_over_the_examples_leave_no_shuffle_files(spark):
+    examples = spark.range(0, 2000, 1, 4).select(F.array(*[F.rand(i) for i in range(9)]).alias("features"), (F.col("id") % 2 == 0).alias("good"))
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before = disk.getAllFiles().size()
+    good, poor = _sums_by_score(examples, np.zeros(9), np.ones(9), np.ones(18))
+    assert good[:, 0].sum() == poor[:, 0].sum() == 1000
+    assert disk.getAllFiles().size() <= before
+
+
 def test_ranking_fits_all_pairs_of_good_and_poor(spark):
     rng = np.random.default_rng(1)
     x, good = rng.normal(size=(80, 9)), rng.random(80) < 0.5
