@@ -161,6 +161,18 @@ def test_exact_quantile_matches_statistics(spark):
         assert got[g] == pytest.approx(statistics.median([v for k, v in rows if k == g]))
 
 
+def test_exact_quantile_of_all_rows_makes_no_cross_product(spark):
+    values = spark.range(0, 1001, 1, 8).select((F.col("id") * 5 % 1001).cast("double").alias("v"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = exact_quantile(values, [], "v", 0.25)
+        assert [tuple(r) for r in found.collect()] == [(250.0,)]
+        assert "CartesianProduct" not in found._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_global_rank_matches_window_rank(spark):
     from pyspark.sql import Window
 
