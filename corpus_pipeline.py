@@ -8,13 +8,14 @@ written as Parquet in between, so a lost executor costs one task at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm import exact_dedup, language_id, pieces, segmentation, similarity_join, source_mix
 from emporium.llm.stored import settle
 
 ROW = "__row"
+MARKS = 1 << 24
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,20 +28,20 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
         return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = _keyed(docs)
     found = language_id.identify_language(rows, model, key=ROW)
-    return _only(docs, rows, found.where(F.col("lang_pred") != language_id.UNKNOWN))
+    return _without(docs, rows, found.where(F.col("lang_pred") == language_id.UNKNOWN))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
     rows = _keyed(docs)
-    return _only(docs, rows, exact_dedup.group_copies(rows, key=ROW).where("kept"))
+    return _without(docs, rows, exact_dedup.group_copies(rows, key=ROW).where("not kept"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of similar texts."""
     rows = _keyed(docs)
     groups = similarity_join.group_similar(rows, words=5, percent=80, key=ROW)
-    return _only(docs, rows, groups.where(F.col(ROW) == F.col("component_id")))
+    return _without(docs, rows, groups.where(F.col(ROW) != F.col("component_id")))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,10 +77,24 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return settle(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
 
 
-def _only(docs: DataFrame, rows: DataFrame, kept: DataFrame) -> DataFrame:
-    """The columns of ``docs`` for those of its keyed ``rows`` whose key is in ``kept``."""
-    keys = settle(kept.select(F.col(ROW).alias("kept_row")), "kept")
-    return rows.join(keys, F.col(ROW) == F.col("kept_row"), "left_semi").select(*docs.columns)
+def _without(docs: DataFrame, rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The columns of ``docs`` for those of its keyed ``rows`` whose key is not in ``dropped``.
+
+    Texts that stay are not shuffled for this.  A broadcast table of limited size marks the
+    hashes of the dropped keys, 64 to a row; only documents with a marked hash are joined.
+    """
+    keys = settle(dropped.select(F.col(ROW).alias("dropped_row")), "dropped")
+
+    def mark(key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(MARKS))
+
+    marks = keys.select(mark("dropped_row").alias("mark")).groupBy(F.expr("mark div 64").alias("__part")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(mark % 64 as int)))").alias("__bits"))
+    place = rows.withColumn("__mark", mark(ROW)).withColumn("__of", F.expr("__mark div 64"))
+    place = place.join(F.broadcast(marks), F.col("__of") == F.col("__part"), "left")
+    marked = F.coalesce(F.getbit("__bits", (F.col("__mark") % 64).cast("int")) == 1, F.lit(False))
+    doubtful = place.where(marked).join(keys, F.col(ROW) == F.col("dropped_row"), "left_anti")
+    return place.where(~marked).select(*docs.columns).union(doubtful.select(*docs.columns))
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -45,3 +45,15 @@ def test_texts_stay_where_no_language_is_known(spark, tmp_path):
     docs = spark.createDataFrame([(1, "some words", None), (2, "слово", None), (3, "12 - 3", None), (4, None, None), (5, "", None)],
                                  "doc_id long, text string, lang string")
     assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, str(tmp_path)).collect()} == {1, 2}
+
+
+def test_texts_that_stay_are_not_shuffled(spark, tmp_path):
+    rows = [(i, None if i % 50 == 7 else f"some words of text {i}", "en") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = [r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, str(tmp_path)).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert kept == [i for i in range(400) if i % 50 != 7]  # a shuffle would have changed their order
