@@ -143,3 +143,16 @@ def test_components_of_a_long_chain(spark):
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert group_copies(docs).count() == group_similar(docs).count() == remove_repeats(docs).count() == 0
+
+
+def test_long_texts_reach_workers_in_small_batches(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    few = spark.createDataFrame([(1, "some words of text"), (2, "other words of text")], "doc_id long, text string")
+    assert group_similar(few).count() == 2
+    many = spark.range(0, 2000, 1, 1).selectExpr("repeat('words ', 2000) AS text")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], ["size"])
+
+    assert max(r["size"] for r in many.mapInArrow(sizes, "size long").collect()) < 5_000_000
